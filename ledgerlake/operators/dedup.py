@@ -37,7 +37,11 @@ def latest_transfers(raw: DataFrame, key: Sequence[str] = ("event_id",)) -> Data
     return latest.withColumn("amount_token", token_amount(F.col("amount_raw")))
 
 
+# Arrival order of messages: broker time, then partition, then offset.
+ARRIVAL_ORDER = ("timestamp", "partition", "offset")
+
+
 def dedup_batch(messages: DataFrame, key: str = "event_id") -> DataFrame:
-    """One message per non-null key: the greatest (timestamp, partition, offset)."""
-    return keep_greatest(messages.where(F.col(key).isNotNull()), [key],
-                         ("timestamp", "partition", "offset"))
+    """One message per non-null key: the last arrival, i.e. the greatest
+    (timestamp, partition, offset)."""
+    return keep_greatest(messages.where(F.col(key).isNotNull()), [key], ARRIVAL_ORDER)
