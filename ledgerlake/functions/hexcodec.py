@@ -2,8 +2,10 @@
 
 Chain values arrive as ``0x``-prefixed hex.  ``conv`` is 64-bit and silently
 reads a bad digit as the end of the number, so every conversion is guarded by
-a shape check first.  Amounts are up to 256 bits wide; they are read as two
-64-bit limbs into ``decimal(38,0)`` and become null at 10^38 or more.
+one anchored regex that both validates the digits and bounds the number of
+significant digits (leading zeros are free).  Amounts are up to 256 bits
+wide; they are read as two 64-bit limbs into ``decimal(38,0)`` and become
+null at 10^38 or more.
 """
 
 from __future__ import annotations
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 
 # '0x' followed by one or more hex digits of either case.
 HEX_PATTERN = r"^0x[0-9a-fA-F]+$"
+# Valid hex with at most 16 / 32 significant digits (64 / 128 bits).
+HEX64_PATTERN = r"^0x0*[0-9a-fA-F]{1,16}$"
+HEX128_PATTERN = r"^0x0*[0-9a-fA-F]{1,32}$"
 
 # Latest block time accepted as epoch seconds (9999-12-31 23:59:59 UTC).
 MAX_EPOCH_SECONDS = 253402300799
 
-_TWO_POW_64 = F.lit(Decimal(2**64))
+# 2^64, the weight of the high 64-bit limb.
+TWO_POW_64 = Decimal(2**64)
 
 
 def is_hex(c: Column) -> Column:
@@ -27,26 +33,23 @@ def is_hex(c: Column) -> Column:
     return c.rlike(HEX_PATTERN)
 
 
-def _significant_digits(c: Column) -> Column:
-    """Hex digits without the prefix and leading zeros ('' for zero)."""
-    return F.regexp_replace(c, r"^0x0*", "")
-
-
 def hex_to_long(c: Column) -> Column:
-    """Hex text to bigint; null when not valid hex or wider than a bigint."""
-    d = _significant_digits(c)
-    return F.when(is_hex(c), F.when(F.length(d) == 0, F.lit(0).cast("bigint")).when(
-        F.length(d) <= 16, F.conv(d, 16, 10).try_cast("bigint")))
+    """Hex text to bigint; null when not valid hex or wider than a bigint.
+
+    ``conv`` reads leading zeros without overflow, so the digits after the
+    prefix are converted as they are."""
+    return F.when(c.rlike(HEX64_PATTERN), F.conv(F.substring(c, 3, 2147483647), 16, 10).try_cast("bigint"))
 
 
 def hex_to_decimal(c: Column) -> Column:
     """Hex text to an exact ``decimal(38,0)``; null when invalid or >= 10^38."""
-    d = _significant_digits(c)
-    padded = F.lpad(d, 32, "0")
-    hi = F.conv(F.substring(padded, 1, 16), 16, 10).cast("decimal(20,0)")
-    lo = F.conv(F.substring(padded, 17, 16), 16, 10).cast("decimal(20,0)")
-    value = F.try_add(F.try_multiply(hi, _TWO_POW_64), lo).cast("decimal(38,0)")
-    return F.when(is_hex(c) & (F.length(d) <= 32), value)
+    digits = F.substring(c, 3, 2147483647)
+    padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(32)), F.lit("0"))
+    width = F.length(padded)
+    hi = F.conv(F.substring(padded, width - 31, F.lit(16)), 16, 10).cast("decimal(20,0)")
+    lo = F.conv(F.right(padded, F.lit(16)), 16, 10).cast("decimal(20,0)")
+    value = F.try_add(F.try_multiply(hi, F.lit(TWO_POW_64)), lo).cast("decimal(38,0)")
+    return F.when(c.rlike(HEX128_PATTERN), value)
 
 
 def hex_to_epoch_seconds(c: Column) -> Column:

@@ -47,43 +47,62 @@ def token_contract(logs: DataFrame) -> Column:
     return top.scalar()
 
 
-def with_decode_reason(logs: DataFrame, signature: str = TRANSFER_TOPIC) -> DataFrame:
-    """Add ``reason``: null when the log decodes, 'skip' for foreign events,
-    else the first failed rule: malformed_topics, bad_hex, empty_timestamp,
-    amount_overflow."""
+def with_conversions(logs: DataFrame) -> DataFrame:
+    """Add the converted fields once: ``_log_index``, ``_block``, ``_seconds``
+    (epoch seconds or null), ``_amount`` and ``_data_hex``."""
+    return logs.select(
+        "*",
+        hexcodec.hex_to_long(F.col("logIndex")).alias("_log_index"),
+        hexcodec.hex_to_long(F.col("blockNumber")).alias("_block"),
+        hexcodec.hex_to_epoch_seconds(F.col("blockTimestamp")).alias("_seconds"),
+        F.coalesce(hexcodec.is_hex(F.col("data")), F.lit(False)).alias("_data_hex"),
+        hexcodec.hex_to_decimal(F.col("data")).alias("_amount"),
+    )
+
+
+def decode_reason(signature: str = TRANSFER_TOPIC) -> Column:
+    """Over :func:`with_conversions` output: null when the log decodes, 'skip'
+    for foreign events, else the first failed rule: malformed_topics,
+    bad_hex, empty_timestamp, amount_overflow."""
     ts = F.col("blockTimestamp")
     ts_present = ts.isNotNull() & (ts != "")
-    bad_hex = (
-        hexcodec.hex_to_long(F.col("logIndex")).isNull()
-        | hexcodec.hex_to_long(F.col("blockNumber")).isNull()
-        | ~F.coalesce(hexcodec.is_hex(F.col("data")), F.lit(False))
-        | (ts_present & hexcodec.hex_to_epoch_seconds(ts).isNull())
-    )
-    reason = (F.when(F.size("topics") < 3, "malformed_topics")
-              .when(~_is_transfer_topic(_topic(0), signature), SKIP)
-              .when(bad_hex, "bad_hex")
-              .when(ts == "", "empty_timestamp")
-              .when(hexcodec.hex_to_decimal(F.col("data")).isNull(), "amount_overflow"))
-    return logs.withColumn("reason", reason)
-
-
-def decoded_columns(tx_hash: Column, log_index_hex: Column, block_number_hex: Column,
-                    block_ts_hex: Column, topic1: Column, topic2: Column, data: Column) -> list[Column]:
-    """The eight decoded transfer columns from RPC-shaped log fields."""
-    log_index = hexcodec.hex_to_long(log_index_hex)
-    seconds = F.coalesce(hexcodec.hex_to_epoch_seconds(block_ts_hex), F.lit(0).cast("bigint"))
+    bad_hex = (F.col("_log_index").isNull() | F.col("_block").isNull() | ~F.col("_data_hex")
+               | (ts_present & F.col("_seconds").isNull()))
+    return (F.when(F.size("topics") < 3, "malformed_topics")
+            .when(~_is_transfer_topic(_topic(0), signature), SKIP)
+            .when(bad_hex, "bad_hex")
+            .when(ts == "", "empty_timestamp")
+            .when(F.col("_amount").isNull(), "amount_overflow"))
+
+
+def with_decode_reason(logs: DataFrame, signature: str = TRANSFER_TOPIC) -> DataFrame:
+    """Logs with their conversions and ``reason`` (null when they decode)."""
+    return with_conversions(logs).withColumn("reason", decode_reason(signature))
+
+
+def decoded_columns(tx_hash: Column, log_index: Column, block_number: Column, seconds: Column,
+                    topic1: Column, topic2: Column, amount: Column) -> list[Column]:
+    """The eight decoded transfer columns from converted log fields."""
     return [
         event_id(tx_hash, log_index).alias("event_id"),
         tx_hash.alias("tx_hash"),
         log_index.alias("log_index"),
-        hexcodec.hex_to_long(block_number_hex).alias("block_number"),
-        F.timestamp_seconds(seconds).alias("block_timestamp"),
+        block_number.alias("block_number"),
+        F.timestamp_seconds(F.coalesce(seconds, F.lit(0).cast("bigint"))).alias("block_timestamp"),
         F.lower(F.concat(F.lit("0x"), F.right(topic1, F.lit(40)))).alias("from_address"),
         F.lower(F.concat(F.lit("0x"), F.right(topic2, F.lit(40)))).alias("to_address"),
-        hexcodec.hex_to_decimal(data).alias("amount_raw"),
+        amount.alias("amount_raw"),
     ]
 
 
+def _contract_column(logs: DataFrame, contract) -> Column:
+    if contract is None:
+        return token_contract(logs)
+    if isinstance(contract, str):
+        return F.lit(contract.lower())
+    return contract
+
+
 def decode_transfers(logs: DataFrame, contract: str | Column | None = None,
                      signature: str = TRANSFER_TOPIC, keep: list[str] | None = None) -> DataFrame:
     """Decode Transfer logs of the token contract into typed transfer rows.
@@ -91,24 +110,25 @@ def decode_transfers(logs: DataFrame, contract: str | Column | None = None,
     A null block time decodes as epoch 0; an empty one, bad hex or an amount
     of 10^38 or more drops the row (see :func:`rejected_logs`).  ``keep``
     names input columns to carry along (for lineage such as ``range_id``).
+
+    Decoding and dropping happen in one pass: each log yields a one-element
+    array of its decoded row, or null, which ``inline`` turns into one row or
+    none.  A ``where`` on the reason would be pushed below the conversions
+    and evaluate them twice.
     """
-    if contract is None:
-        contract = token_contract(logs)
-    elif isinstance(contract, str):
-        contract = F.lit(contract.lower())
-    kept = with_decode_reason(logs.where(F.lower("address") == contract), signature)
-    cols = decoded_columns(F.col("transactionHash"), F.col("logIndex"), F.col("blockNumber"),
-                           F.col("blockTimestamp"), _topic(1), _topic(2), F.col("data"))
-    return kept.where(F.col("reason").isNull()).select(*cols, *(keep or []))
+    contract = _contract_column(logs, contract)
+    converted = with_conversions(logs.where(F.lower("address") == contract))
+    cols = decoded_columns(F.col("transactionHash"), F.col("_log_index"), F.col("_block"),
+                           F.col("_seconds"), _topic(1), _topic(2), F.col("_amount"))
+    cols += [F.col(k) for k in (keep or [])]
+    row = F.when(decode_reason(signature).isNull(), F.array(F.struct(*cols)))
+    return converted.select(F.inline(row))
 
 
 def rejected_logs(logs: DataFrame, contract: str | Column | None = None,
                   signature: str = TRANSFER_TOPIC) -> DataFrame:
     """Token-contract logs that do not decode, with the reason (skips excluded)."""
-    if contract is None:
-        contract = token_contract(logs)
-    elif isinstance(contract, str):
-        contract = F.lit(contract.lower())
+    contract = _contract_column(logs, contract)
     kept = with_decode_reason(logs.where(F.lower("address") == contract), signature)
     return kept.where(F.col("reason").isNotNull() & (F.col("reason") != SKIP)).select(
         F.lit("chain_logs").alias("source"),

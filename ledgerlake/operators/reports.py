@@ -14,12 +14,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_MICRO = F.lit(Decimal("0.000001"))
+# One base unit in token units.
+MICRO = Decimal("0.000001")
 
 
 def kpi_total_volume(raw: DataFrame) -> DataFrame:
     """Total token volume of the landing table, as a double (null when empty)."""
-    return raw.agg((F.sum("amount_raw") * _MICRO).cast("double").alias("value"))
+    return raw.agg((F.sum("amount_raw") * F.lit(MICRO)).cast("double").alias("value"))
 
 
 def kpi_total_transfers(raw: DataFrame) -> DataFrame:
