@@ -21,13 +21,33 @@ from ledgerlake.sources import rpc
 
 @dataclass
 class BackfillPlan:
-    rows: DataFrame          # nine landing columns, plus run_id and range key
+    checked: DataFrame       # usable token logs of succeeded ranges with ``reason`` and decoded columns
     failed: DataFrame        # run_id, failed_at, start_block, end_block, error
-    rejects: DataFrame       # source, record, reason, payload
     outcomes: DataFrame      # range outcomes under the retry policy
     header_failures: DataFrame  # run_id, start_block, end_block of ranges failed by headers
 
+    def rows_from(self, checked: DataFrame) -> DataFrame:
+        """Landing rows (with ``run_id``) of a materialised ``checked``."""
+        return checked.where(F.col("reason").isNull()).select(*_DECODED, "ingested_at", "run_id")
 
+    def rejects_from(self, checked: DataFrame) -> DataFrame:
+        """Refused logs of a materialised ``checked``, with the reason."""
+        return checked.where(F.col("reason").isNotNull() & (F.col("reason") != decode.SKIP)).select(
+            F.lit("chain_logs").alias("source"),
+            F.concat(F.col("transactionHash"), F.lit(":"), F.col("logIndex")).alias("record"),
+            "reason", F.col("data").alias("payload"))
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.rows_from(self.checked)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.rejects_from(self.checked)
+
+
+_DECODED = ["event_id", "tx_hash", "log_index", "block_number", "block_timestamp",
+            "from_address", "to_address", "amount_raw"]
 MISSING_HEADER_ERROR = "missing block header"
 
 
@@ -38,7 +58,10 @@ def rpc_backfill(attempts: DataFrame, logs: DataFrame, headers: DataFrame,
 
     Token-contract logs without a block time take their block's header time;
     a range with such a log whose block has no complete header fails whole.
-    Decoded rows are appended as they are (no deduplication)."""
+    Decoded rows are appended as they are (no deduplication).  ``checked``
+    carries every usable log once with its reason and decoded columns, so a
+    job can materialise it and derive rows, rejects and counts from one pass.
+    """
     if contract is None:
         contract = decode.token_contract(logs)
     outcomes = rpc.range_outcomes(attempts, [feed])
@@ -51,20 +74,23 @@ def rpc_backfill(attempts: DataFrame, logs: DataFrame, headers: DataFrame,
     unresolved = (filled.where(blocks.needs_block_time(F.col("blockTimestamp")))
                   .select("run_id", "start_block", "end_block").distinct())
     usable = filled.join(unresolved, ["run_id", "start_block", "end_block"], "left_anti")
-    decoded = decode.decode_transfers(usable, contract=contract,
-                                      keep=["run_id", "start_block", "end_block", "range_id"])
-    rows = decoded.withColumn("ingested_at", ingested_at)
+    converted = decode.with_conversions(usable)
+    cols = decode.decoded_columns(F.col("transactionHash"), F.col("_log_index"), F.col("_block"),
+                                  F.col("_seconds"), F.get(F.col("topics"), 1), F.get(F.col("topics"), 2),
+                                  F.col("_amount"))
+    checked = converted.select(
+        "run_id", "start_block", "end_block", "range_id", "transactionHash", "logIndex", "data",
+        decode.decode_reason().alias("reason"), *cols, ingested_at.alias("ingested_at"))
     header_failed = unresolved.join(
         attempts.where(F.col("feed") == feed).groupBy("run_id", "start_block", "end_block")
         .agg(F.max("requested_at").alias("failed_at")), ["run_id", "start_block", "end_block"], "left")
     failed = rpc.failed_ranges(attempts, feed).unionByName(header_failed.select(
         "run_id", "failed_at", "start_block", "end_block", F.lit(MISSING_HEADER_ERROR).alias("error")))
-    rejects = decode.rejected_logs(usable, contract=contract)
-    return BackfillPlan(rows, failed, rejects, outcomes, unresolved)
+    return BackfillPlan(checked, failed, outcomes, unresolved)
 
 
 def run_summary(attempts: DataFrame, logs: DataFrame, plan: BackfillPlan,
-                feed: str = "rpc_backfill") -> DataFrame:
+                feed: str = "rpc_backfill", rows: DataFrame | None = None) -> DataFrame:
     """Per run: ranges, blocks processed (failed ranges included), logs
     fetched by succeeding attempts, rows inserted and ranges skipped."""
     outcomes = plan.outcomes
@@ -78,7 +104,7 @@ def run_summary(attempts: DataFrame, logs: DataFrame, plan: BackfillPlan,
         F.coalesce(F.sum(F.when(F.col("ok"), F.col("logs"))), F.lit(0)).cast("bigint").alias("logs_fetched"),
         F.count_if(~F.col("ok") | F.coalesce(F.col("_hdr_failed"), F.lit(False))).alias("ranges_skipped"),
     )
-    inserted = plan.rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    inserted = (plan.rows if rows is None else rows).groupBy("run_id").agg(F.count(F.lit(1)).alias("rows_inserted"))
     return per_run.join(inserted, "run_id", "left").select(
         "run_id", "ranges", "blocks_processed", "logs_fetched",
         F.coalesce("rows_inserted", F.lit(0)).cast("bigint").alias("rows_inserted"),

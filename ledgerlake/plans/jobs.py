@@ -20,6 +20,7 @@ from ledgerlake.session import new_work_dir, path_exists, use_utc
 from ledgerlake.sinks import compaction, landing, marts, publish
 from ledgerlake.sources import indexer, ranges, rpc, tables
 from ledgerlake.plans import streams
+from ledgerlake.streaming import ingest
 
 
 class JobFailed(RuntimeError):
@@ -112,15 +113,19 @@ def rpc_backfill(spark: SparkSession, tables_dir: str, work: str | None = None,
     table = f"{work}/raw_transfers"
     rollup_root = f"{work}/rollups"
     streams.bootstrap_partials(spark, tables.raw_transfers(spark, tables_dir), rollup_root)
-    rows = plan.rows.select(*schemas.RAW_COLUMNS)
-    landing.append_raw(rows, table, ingest_id)
+    # one decode pass, materialised; rows, rejects and the summary read it
+    plan.checked.write.mode("overwrite").parquet(f"{work}/_checked")
+    checked = spark.read.parquet(f"{work}/_checked")
+    rows = plan.rows_from(checked)
+    landing.append_raw(rows.select(*schemas.RAW_COLUMNS), table, ingest_id)
     landed = landing.read_landing(spark, table)
     landing.write_partials(landed, rollup_root, ingest_id)
     landing.write_failed_ranges(plan.failed, f"{work}/failed_ranges", ingest_id)
-    landing.write_rejects(plan.rejects, f"{work}/rejected_records", ingest_id)
+    landing.write_rejects(plan.rejects_from(checked), f"{work}/rejected_records", ingest_id)
     staged = marts.build_marts(_landing_view(spark, tables_dir, table), f"{work}/_staging")
     marts.publish_marts(spark, staged, f"{work}/marts")
-    backfill.run_summary(attempts, logs, plan).write.mode("overwrite").parquet(f"{work}/run_summary")
+    backfill.run_summary(attempts, logs, plan, rows=rows).write.mode("overwrite").parquet(
+        f"{work}/run_summary")
     return landed
 
 
@@ -155,7 +160,9 @@ def union_feeds(spark: SparkSession, tables_dir: str, run_at: datetime | None =
 
     use_utc(spark)
     run_at = run_at or _run_time()
-    live = streams.stream_ingest(spark, tables_dir).withColumn("feed", F.lit("live"))
+    converted = messages.with_conversion(tables.transfer_messages(spark, tables_dir))
+    live_rows, _ = ingest.batch_rows(converted)
+    live = live_rows.select(*schemas.RAW_COLUMNS).withColumn("feed", F.lit("live"))
     rpc_rows = fetching.rpc_backfill_rows(spark, tables_dir, _ts_literal(run_at)) \
         .withColumn("feed", F.lit("rpc_backfill"))
     items = indexer.indexer_page_scan(tables.indexer_pages(spark, tables_dir))
