@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers (data sources, pandas functions) import the package too.
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (repo, os.environ.get("PYTHONPATH")) if p)
     work = tempfile.mkdtemp(prefix="ledgerlake-test-")
     session = (
         SparkSession.builder.master("local[4]")
