@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 # '0x' followed by one or more hex digits of either case.
 HEX_PATTERN = r"^0x[0-9a-fA-F]+$"
-# Valid hex with at most 16 / 32 significant digits (64 / 128 bits).
+# Valid hex with at most 15 / 16 / 32 significant digits (60 / 64 / 128 bits).
+HEX60_PATTERN = r"^0x0*[0-9a-fA-F]{1,15}$"
 HEX64_PATTERN = r"^0x0*[0-9a-fA-F]{1,16}$"
 HEX128_PATTERN = r"^0x0*[0-9a-fA-F]{1,32}$"
 
@@ -42,7 +43,15 @@ def hex_to_long(c: Column) -> Column:
 
 
 def hex_to_decimal(c: Column) -> Column:
-    """Hex text to an exact ``decimal(38,0)``; null when invalid or >= 10^38."""
+    """Hex text to an exact ``decimal(38,0)``; null when invalid or >= 10^38.
+
+    Values below 2^60 (nearly all amounts) take a 64-bit path; wider ones are
+    combined from two 64-bit limbs in decimal arithmetic."""
+    small = F.conv(F.substring(c, 3, 2147483647), 16, 10).cast("bigint").cast("decimal(38,0)")
+    return F.when(c.rlike(HEX60_PATTERN), small).otherwise(_wide_hex_to_decimal(c))
+
+
+def _wide_hex_to_decimal(c: Column) -> Column:
     digits = F.substring(c, 3, 2147483647)
     padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(32)), F.lit("0"))
     width = F.length(padded)
