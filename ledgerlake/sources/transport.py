@@ -30,6 +30,12 @@ class HttpTransport:
         """(HTTP status or None on a transport error, response text)."""
         data = json.dumps(payload).encode("utf-8")
         req = urllib.request.Request(self.url, data=data, headers={"Content-Type": "application/json"})
+        return self._send(req)
+
+    def get(self, url: str, headers: dict | None = None) -> tuple[int | None, str]:
+        return self._send(urllib.request.Request(url, headers=headers or {}))
+
+    def _send(self, req) -> tuple[int | None, str]:
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace")
@@ -53,6 +59,9 @@ class RecordedTransport:
             rec = json.load(f)
         return rec.get("status"), rec.get("body", "")
 
+    def get(self, url: str, headers: dict | None = None) -> tuple[int | None, str]:
+        return self.post(url)
+
 
 def record(folder: str, payload, status: int | None, body: str) -> None:
     """Store one response for :class:`RecordedTransport`."""
@@ -64,6 +73,6 @@ def record(folder: str, payload, status: int | None, body: str) -> None:
 def make_transport(options: dict):
     if options.get("recorded"):
         return RecordedTransport(options["recorded"])
-    if options.get("url"):
-        return HttpTransport(options["url"], float(options.get("timeout", "60")))
+    if options.get("url") or options.get("url_template"):
+        return HttpTransport(options.get("url", ""), float(options.get("timeout", "60")))
     raise ValueError("set option 'url' (a node endpoint) or 'recorded' (a folder of responses)")

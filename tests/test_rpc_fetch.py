@@ -45,3 +45,31 @@ def test_block_header_lookup(spark):
     headers = rpc_fetch.fetch_block_headers(needed.orderBy("block_number"), {"recorded": folder})
     scanned = {r.block_number: r.complete for r in blocks.block_header_scan(headers).collect()}
     assert scanned == {11: True, 12: False}
+
+
+def test_indexer_pages_are_read_until_the_stop_rule(spark):
+    from ledgerlake.sources import indexer, indexer_fetch
+
+    folder = tempfile.mkdtemp(prefix="recorded-")
+    template = "https://indexer.invalid/logs?page={page}&from={from_date}&start={start}&end={end}&size={page_size}"
+
+    def body(items, has_more):
+        # A made-up page in the indexer's response format.
+        return json.dumps({"data": {"items": items, "pagination": {"has_more": has_more}}, "error": False})
+
+    def item(i):
+        return {"tx_hash": f"0x{i}", "log_offset": i, "block_height": 100 + i,
+                "block_signed_at": "2024-05-06T12:00:00Z", "raw_log_topics": [TRANSFER],
+                "raw_log_data": amount_hex(i)}
+
+    for chunk, pages in ((0, [([item(1)], None), ([item(2)], True), ([], True)]), (10, [([item(3)], False)])):
+        for p, (items, more) in enumerate(pages):
+            record(folder, indexer_fetch.page_url(template, p, "2024-05-01", chunk, min(chunk + 9, 14), 2),
+                   200, body(items, more))
+    indexer_fetch.register(spark)
+    pages = (spark.read.format("indexer_pages").option("recorded", folder).option("url_template", template)
+             .option("from_date", "2024-05-01").option("start_block", "0").option("end_block", "14")
+             .option("chunk_size", "10").option("page_size", "2").load())
+    assert sorted((r.chunk_start, r.page_number) for r in pages.collect()) == [(0, 0), (0, 1), (0, 2), (10, 0)]
+    got = sorted(r.tx_hash for r in indexer.indexer_page_scan(pages).collect())
+    assert got == ["0x1", "0x2", "0x3"]
