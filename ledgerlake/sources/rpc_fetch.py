@@ -23,7 +23,7 @@ import time
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from ledgerlake.operators.decode import TRANSFER_TOPIC
 from ledgerlake.sources.transport import make_transport
@@ -36,7 +36,9 @@ FETCH_SCHEMA = (
 )
 
 
-class RangeGroup(InputPartition):
+class BlockSpan(InputPartition):
+    """Inclusive block interval fetched by one task, range by range."""
+
     def __init__(self, first: int, last: int):
         self.first = first
         self.last = last
@@ -48,6 +50,9 @@ def logs_request(contract: str, topic0: str, start: int, end: int, request_id: i
                         "fromBlock": hex(start), "toBlock": hex(end)}]}
 
 
+HEAD_REQUEST = {"jsonrpc": "2.0", "id": 1, "method": "eth_blockNumber", "params": []}
+
+
 def check_logs_response(status: int | None, body: str) -> tuple[list | None, str | None]:
     """(logs, None) on success, else (None, error text)."""
     if status is None:
@@ -63,6 +68,48 @@ def check_logs_response(status: int | None, body: str) -> tuple[list | None, str
     return doc["result"], None
 
 
+def spans(first: int, last: int, size: int, per_task: int) -> list[BlockSpan]:
+    """Input partitions over ``[first, last]``: ``per_task`` ranges of
+    ``size`` blocks each (range boundaries are aligned to ``first``)."""
+    if first > last:
+        return []
+    step = size * per_task
+    return [BlockSpan(lo, min(lo + step - 1, last)) for lo in range(first, last + 1, step)]
+
+
+def fetch_span(options: dict, span: BlockSpan):
+    """Fetch every range of ``span`` under the retry policy; yield rows of
+    ``FETCH_SCHEMA``."""
+    o = options
+    transport = make_transport(o)
+    contract, topic0 = o["contract"], o.get("topic0", TRANSFER_TOPIC)
+    size = int(o.get("range_size", "2000"))
+    attempts = int(o.get("attempts", "4"))
+    backoff = float(o.get("backoff_base", "2"))
+    run_id, feed = int(o.get("run_id", "0")), o.get("feed", "live")
+    for lo in range(span.first, span.last + 1, size):
+        hi = min(lo + size - 1, span.last)
+        for attempt in range(1, attempts + 1):
+            requested = pd.Timestamp.utcnow().tz_localize(None).to_pydatetime()
+            status, body = transport.post(logs_request(contract, topic0, lo, hi))
+            logs, error = check_logs_response(status, body)
+            head = (run_id, feed, lo, hi, attempt, requested, status)
+            if logs is None:
+                yield head + (error,) + (None,) * 8
+                if attempt < attempts and backoff > 0:
+                    time.sleep(backoff ** attempt)
+                continue
+            if not logs:
+                yield head + (None,) + (None,) * 8
+            for log in logs:
+                topics = log.get("topics")
+                yield head + (None, log.get("address"), log.get("transactionHash"), log.get("logIndex"),
+                              log.get("blockNumber"), log.get("blockTimestamp"),
+                              list(topics) if isinstance(topics, list) else None,
+                              log.get("data"), log.get("removed"))
+            break
+
+
 class RpcLogsReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -70,49 +117,54 @@ class RpcLogsReader(DataSourceReader):
         self.end = int(options["end_block"])
         if self.start > self.end:
             raise ValueError(f"start block {self.start} is after end block {self.end}")
-        self.size = int(options.get("range_size", "2000"))
-        self.per_task = int(options.get("ranges_per_partition", "16"))
 
     def partitions(self):
-        n = (self.end - self.start) // self.size + 1
-        step = self.per_task
-        return [RangeGroup(i, min(i + step, n) - 1) for i in range(0, n, step)]
+        return spans(self.start, self.end, int(self.options.get("range_size", "2000")),
+                     int(self.options.get("ranges_per_partition", "16")))
+
+    def read(self, partition: BlockSpan):
+        yield from fetch_span(self.options, partition)
+
+
+class RpcLogsStreamReader(DataSourceStreamReader):
+    """Offsets are ``{"block": n}``, the next block to fetch.  Each
+    micro-batch fetches from the committed offset up to the head minus
+    ``confirmations`` (or a fixed ``head_block``), so a restart resumes at
+    the first block not yet committed."""
 
-    def read(self, partition: RangeGroup):
+    def __init__(self, options: dict):
+        self.options = options
+
+    def initialOffset(self) -> dict:
+        return {"block": int(self.options["start_block"])}
+
+    def latestOffset(self) -> dict:
         o = self.options
-        transport = make_transport(o)
-        contract, topic0 = o["contract"], o.get("topic0", TRANSFER_TOPIC)
-        attempts = int(o.get("attempts", "4"))
-        backoff = float(o.get("backoff_base", "2"))
-        run_id, feed = int(o.get("run_id", "0")), o.get("feed", "live")
-        for k in range(partition.first, partition.last + 1):
-            lo = self.start + k * self.size
-            hi = min(lo + self.size - 1, self.end)
-            for attempt in range(1, attempts + 1):
-                requested = pd.Timestamp.utcnow().tz_localize(None).to_pydatetime()
-                status, body = transport.post(logs_request(contract, topic0, lo, hi))
-                logs, error = check_logs_response(status, body)
-                head = (run_id, feed, lo, hi, attempt, requested, status)
-                if logs is None:
-                    yield head + (error,) + (None,) * 8
-                    if attempt < attempts and backoff > 0:
-                        time.sleep(backoff ** attempt)
-                    continue
-                if not logs:
-                    yield head + (None,) + (None,) * 8
-                for log in logs:
-                    topics = log.get("topics")
-                    yield head + (None, log.get("address"), log.get("transactionHash"), log.get("logIndex"),
-                                  log.get("blockNumber"), log.get("blockTimestamp"),
-                                  list(topics) if isinstance(topics, list) else None,
-                                  log.get("data"), log.get("removed"))
-                break
+        if o.get("head_block"):
+            head = int(o["head_block"])
+        else:
+            status, body = make_transport(o).post(HEAD_REQUEST)
+            if status != 200:
+                raise RuntimeError(f"chain head request failed: {status} {body[:200]}")
+            head = int(json.loads(body)["result"], 16) - int(o.get("confirmations", "0"))
+        return {"block": max(head + 1, int(o["start_block"]))}
+
+    def partitions(self, start: dict, end: dict):
+        return spans(start["block"], end["block"] - 1, int(self.options.get("range_size", "2000")),
+                     int(self.options.get("ranges_per_partition", "16")))
+
+    def read(self, partition: BlockSpan):
+        yield from fetch_span(self.options, partition)
+
+    def commit(self, end: dict) -> None:
+        pass
 
 
 class RpcLogsDataSource(DataSource):
     """``spark.read.format("rpc_logs")`` with options url or recorded,
     contract, start_block, end_block, range_size, attempts, backoff_base,
-    ranges_per_partition, run_id and feed."""
+    ranges_per_partition, run_id and feed.  ``spark.readStream`` takes the
+    same options without end_block, plus confirmations or head_block."""
 
     @classmethod
     def name(cls):
@@ -124,6 +176,9 @@ class RpcLogsDataSource(DataSource):
     def reader(self, schema):
         return RpcLogsReader(self.options)
 
+    def streamReader(self, schema):
+        return RpcLogsStreamReader(self.options)
+
 
 def register(spark) -> None:
     spark.dataSource.register(RpcLogsDataSource)

@@ -73,3 +73,28 @@ def test_indexer_pages_are_read_until_the_stop_rule(spark):
     assert sorted((r.chunk_start, r.page_number) for r in pages.collect()) == [(0, 0), (0, 1), (0, 2), (10, 0)]
     got = sorted(r.tx_hash for r in indexer.indexer_page_scan(pages).collect())
     assert got == ["0x1", "0x2", "0x3"]
+
+
+def test_streaming_fetch_resumes_at_the_next_block(spark):
+    folder = tempfile.mkdtemp(prefix="recorded-")
+    work = tempfile.mkdtemp(prefix="rpc-stream-")
+    for lo in range(10, 40, 5):
+        hi = lo + 4
+        record(folder, rpc_fetch.logs_request(CONTRACT, TRANSFER, lo, hi), 200,
+               json.dumps({"jsonrpc": "2.0", "id": 1, "result": [_log(lo, 0)]}))
+    rpc_fetch.register(spark)
+
+    def run(head):
+        stream = (spark.readStream.format("rpc_logs").option("recorded", folder).option("contract", CONTRACT)
+                  .option("start_block", "10").option("head_block", str(head)).option("range_size", "5")
+                  .option("attempts", "1").option("backoff_base", "0").load())
+        q = (stream.writeStream.format("parquet").option("path", f"{work}/out")
+             .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run(19)
+    first = sorted((r.start_block, r.end_block) for r in spark.read.parquet(f"{work}/out").collect())
+    assert first == [(10, 14), (15, 19)]
+    run(29)
+    got = sorted((r.start_block, r.end_block) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [(10, 14), (15, 19), (20, 24), (25, 29)]
