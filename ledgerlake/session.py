@@ -18,6 +18,28 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Suggested session settings for a cluster reading ``input_bytes``.
+
+    Shuffle partitions are sized so a post-shuffle partition holds about
+    ``target_partition_bytes`` (at least two waves of tasks); AQE coalesces
+    small partitions, splits skewed ones and re-plans joins from runtime
+    sizes; broadcast stays at a fixed, small threshold so only sides proven
+    small by statistics are broadcast."""
+    partitions = max(2 * executor_cores, input_bytes // target_partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.filterPushdown": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job-owned tables.
 
