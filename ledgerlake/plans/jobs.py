@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import backfill, decode, messages, models, quality, reports, rollups
+from ledgerlake.operators import backfill, decode, messages, quality, reports
 from ledgerlake.session import new_work_dir, path_exists, use_utc
 from ledgerlake.sinks import compaction, landing, marts, publish
 from ledgerlake.sources import indexer, ranges, rpc, tables

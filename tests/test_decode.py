@@ -104,3 +104,22 @@ def test_hex_decoding_equals_python(spark, values, zeros):
     for v, r in zip(values, got):
         assert r.d == (Decimal(v) if v < 10**38 else None)
         assert r.n == (v if v < 2**63 else None)
+
+
+def test_transfers_to_logs_and_back(spark):
+    import hashlib
+
+    transfers = [  # made-up transfers, some odd: zero, 38-digit and 2^64 amounts, mixed-case addresses
+        ("0x" + "ab" * 32, 0, 27000000, 1741000000, "0x" + "1" * 40, "0x" + "2" * 40, 0),
+        ("0x" + "cd" * 32, 511, 27000001, 1741000002, "0x" + "A" * 40, "0x" + "b" * 40, 10**38 - 1),
+        ("0x" + "ef" * 32, 7, 2**40, 0, "0x" + "3" * 40, "0x" + "4" * 40, 2**64),
+    ]
+    rows = [log_row(i, tx=tx, log_index=hex(li), block=hex(bn), ts=hex(ts),
+                    topics=[TRANSFER, pad_topic(f), pad_topic(t)], data=amount_hex(a))
+            for i, (tx, li, bn, ts, f, t, a) in enumerate(transfers)]
+    got = sorted(tuple(r) for r in _decode(spark, rows))
+    expected = sorted(
+        (hashlib.sha256(f"{tx}:{li}".encode()).hexdigest(), tx, li, bn,
+         dt.datetime(1970, 1, 1) + dt.timedelta(seconds=ts), f.lower(), t.lower(), Decimal(a))
+        for tx, li, bn, ts, f, t, a in transfers)
+    assert got == expected

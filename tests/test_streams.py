@@ -3,9 +3,7 @@
 import datetime as dt
 import json
 import tempfile
-import uuid
 
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import rollups
 from ledgerlake.sinks import landing
