@@ -16,6 +16,7 @@ from ledgerlake.functions.identity import event_id
 from ledgerlake.functions import hexcodec
 from ledgerlake.functions.timeutil import iso_to_timestamp
 from ledgerlake.operators import blocks, decode
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.sources import rpc
 
 
@@ -65,15 +66,19 @@ def rpc_backfill(attempts: DataFrame, logs: DataFrame, headers: DataFrame,
     if contract is None:
         contract = decode.token_contract(logs)
     outcomes = rpc.range_outcomes(attempts, [feed])
-    ok = outcomes.where("ok").select("run_id", "start_block", "end_block",
-                                     F.col("ok_range_id").alias("range_id"))
+    # both range-level sides hold at most one row per range, a bound known
+    # from the (small) attempts table, so they are broadcast below the limit
+    n_ranges = outcomes.count()
+    ok = broadcast_if_small(outcomes.where("ok").select(
+        "run_id", "start_block", "end_block", F.col("ok_range_id").alias("range_id")), known_max_rows=n_ranges)
     token_logs = logs.where(F.lower("address") == contract)
     ranged = token_logs.join(ok, "range_id", "inner")
     scanned = blocks.block_header_scan(headers)
     filled = blocks.fill_block_timestamps(ranged, scanned)
     unresolved = (filled.where(blocks.needs_block_time(F.col("blockTimestamp")))
                   .select("run_id", "start_block", "end_block").distinct())
-    usable = filled.join(unresolved, ["run_id", "start_block", "end_block"], "left_anti")
+    usable = filled.join(broadcast_if_small(unresolved, known_max_rows=n_ranges),
+                         ["run_id", "start_block", "end_block"], "left_anti")
     converted = decode.with_conversions(usable)
     cols = decode.decoded_columns(F.col("transactionHash"), F.col("_log_index"), F.col("_block"),
                                   F.col("_seconds"), F.get(F.col("topics"), 1), F.get(F.col("topics"), 2),

@@ -1,10 +1,10 @@
 """Block headers, block-time repair and unresolved blocks.
 
 Logs whose provider omitted the block time take it from the recorded block
-headers.  The lookup is an equi-join on the numeric block number; the header
-side is first reduced to one row per block, so Catalyst sizes it from
-statistics and broadcasts it only when it is small, falling back to a
-sort-merge join otherwise (AQE also splits a skewed block on the log side).
+headers.  Only the blocks that need a time are looked up: the header side is
+reduced (semi-join) to those blocks, counted, and broadcast when it is within
+the limit, so the logs are joined without being shuffled.  Beyond the limit
+the join falls back to a sort-merge join, where AQE splits a skewed block.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import hexcodec
+from ledgerlake.operators.joins import broadcast_if_small
 
 
 def block_header_scan(headers: DataFrame) -> DataFrame:
@@ -39,9 +40,13 @@ def fill_block_timestamps(logs: DataFrame, headers_scanned: DataFrame) -> DataFr
     leaves the value as it was.  All other columns pass through unchanged.
     """
     cols = logs.columns
-    hdr = headers_scanned.where("complete").select(
-        F.col("block_number").alias("_hdr_block"),
-        F.unix_seconds("block_timestamp").alias("_hdr_seconds"))
+    needed = logs.where(needs_block_time(F.col("blockTimestamp"))).select(
+        hexcodec.hex_to_long(F.col("blockNumber")).alias("block_number")).where(
+        F.col("block_number").isNotNull()).distinct()
+    hdr = broadcast_if_small(
+        headers_scanned.where("complete").join(needed, "block_number", "left_semi").select(
+            F.col("block_number").alias("_hdr_block"),
+            F.unix_seconds("block_timestamp").alias("_hdr_seconds")))
     keyed = logs.withColumn("_block", hexcodec.hex_to_long(F.col("blockNumber")))
     joined = keyed.join(
         hdr, (F.col("_block") == F.col("_hdr_block")) & needs_block_time(F.col("blockTimestamp")),
