@@ -54,7 +54,7 @@ def append_raw(spark: SparkSession, tables_dir: str, work: str | None = None,
     rows = messages.to_raw_rows(tables.transfer_messages(spark, tables_dir))
     table = f"{work}/raw_transfers"
     landing.append_raw(rows, table, ingest_id)
-    return landing.read_landing(spark, table, with_month=True)
+    return landing.read_landing(spark, table, with_month=True, ingest_id=ingest_id)
 
 
 def compact_closed_months(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -118,7 +118,7 @@ def rpc_backfill(spark: SparkSession, tables_dir: str, work: str | None = None,
     checked = spark.read.parquet(f"{work}/_checked")
     rows = plan.rows_from(checked)
     landing.append_raw(rows.select(*schemas.RAW_COLUMNS), table, ingest_id)
-    landed = landing.read_landing(spark, table)
+    landed = landing.read_landing(spark, table, ingest_id=ingest_id)
     landing.write_partials(landed, rollup_root, ingest_id)
     landing.write_failed_ranges(plan.failed, f"{work}/failed_ranges", ingest_id)
     landing.write_rejects(plan.rejects_from(checked), f"{work}/rejected_records", ingest_id)
@@ -145,7 +145,7 @@ def indexer_backfill(spark: SparkSession, tables_dir: str, work: str | None = No
     rollup_root = f"{work}/rollups"
     streams.bootstrap_partials(spark, tables.raw_transfers(spark, tables_dir), rollup_root)
     landing.append_raw(rows, table, ingest_id)
-    landed = landing.read_landing(spark, table)
+    landed = landing.read_landing(spark, table, ingest_id=ingest_id)
     landing.write_partials(landed, rollup_root, ingest_id)
     landing.write_rejects(rejects, f"{work}/rejected_records", ingest_id)
     staged = marts.build_marts(_landing_view(spark, tables_dir, table), f"{work}/_staging")
@@ -201,7 +201,7 @@ def hourly_refresh(spark: SparkSession, tables_dir: str, work: str | None = None
     table = f"{work}/raw_transfers"
     ingest_id = f"hourly-{head}"
     landing.append_raw(new_rows, table, ingest_id)
-    landed = landing.read_landing(spark, table)
+    landed = landing.read_landing(spark, table, ingest_id=ingest_id)
     publish.publish_messages(messages.encode_messages(landed, run_at.isoformat()),
                              target=f"{work}/topic/run={ingest_id}")
 

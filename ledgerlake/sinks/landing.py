@@ -84,10 +84,13 @@ def write_failed_ranges(failed: DataFrame, path: str, ingest_id: str) -> None:
 
 
 def read_landing(spark: SparkSession, table: str, with_month: bool = False,
-                 with_lineage: bool = False) -> DataFrame:
-    """Read a landing table written by :func:`append_raw`."""
+                 with_lineage: bool = False, ingest_id: str | None = None) -> DataFrame:
+    """Read a landing table written by :func:`append_raw`; with
+    ``ingest_id``, only that batch's partitions are listed and read."""
     extra = ", msg_partition int, msg_offset bigint, msg_timestamp timestamp"
     df = spark.read.schema(schemas.RAW_PARTITIONED + extra).parquet(table)
+    if ingest_id is not None:
+        df = df.where(F.col("ingest_id") == F.lit(ingest_id))
     cols = list(schemas.RAW_COLUMNS)
     if with_month:
         cols.append("block_month")
