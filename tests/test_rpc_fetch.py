@@ -1,5 +1,6 @@
 """Live fetch source against recorded responses (no network)."""
 
+import datetime as dt
 import json
 import tempfile
 
@@ -98,3 +99,28 @@ def test_streaming_fetch_resumes_at_the_next_block(spark):
     run(29)
     got = sorted((r.start_block, r.end_block) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [(10, 14), (15, 19), (20, 24), (25, 29)]
+
+
+def test_live_producer_publishes_decoded_transfers(spark):
+    from ledgerlake.operators import messages
+    from ledgerlake.streaming import producer
+
+    folder = tempfile.mkdtemp(prefix="recorded-")
+    work = tempfile.mkdtemp(prefix="producer-")
+    with_time = dict(_log(11, 0), blockTimestamp="0x10")
+    without_time = _log(12, 1)   # its time comes from the header lookup
+    record(folder, rpc_fetch.logs_request(CONTRACT, TRANSFER, 10, 14), 200,
+           json.dumps({"jsonrpc": "2.0", "id": 1, "result": [with_time, without_time]}))
+    record(folder, rpc_fetch.headers_request([12]), 200, json.dumps(
+        [{"jsonrpc": "2.0", "id": 12, "result": {"number": "0xc", "timestamp": "0x20", "hash": "0xh"}}]))
+    options = {"recorded": folder, "contract": CONTRACT, "start_block": "10", "head_block": "14",
+               "range_size": "5", "attempts": "1", "backoff_base": "0"}
+    out = producer.ProducerTables(f"{work}/attempts", f"{work}/rejects", f"{work}/topic")
+    q = producer.start_producer(spark, options, out, f"{work}/ckpt", available_now=True)
+    q.awaitTermination()
+    topic = spark.read.parquet(out.topic)
+    parsed = messages.to_raw_rows(topic.selectExpr("key", "value", "'t' as topic", "partition",
+                                                   "cast(0 as bigint) as offset", "current_timestamp() as timestamp"))
+    got = sorted((r.tx_hash, r.block_timestamp) for r in parsed.collect())
+    assert got == [("0xb0", dt.datetime(1970, 1, 1, 0, 0, 16)), ("0xc1", dt.datetime(1970, 1, 1, 0, 0, 32))]
+    assert spark.read.parquet(out.attempts).count() == 1
