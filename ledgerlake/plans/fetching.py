@@ -59,3 +59,14 @@ def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = backfill_plan(spark, tables_dir)
     return backfill.run_summary(tables.fetch_ranges(spark, tables_dir),
                                 tables.chain_logs(spark, tables_dir), plan)
+
+
+def range_retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and attempt number: attempts made, how many succeeded, and
+    the success share, to tune each feed's retry allowance."""
+    use_utc(spark)
+    attempts = tables.fetch_ranges(spark, tables_dir)
+    return attempts.groupBy("feed", "attempt").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("error").isNull()).alias("succeeded"),
+    ).withColumn("success_share", F.col("succeeded") / F.col("attempts"))
