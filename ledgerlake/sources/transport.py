@@ -46,7 +46,10 @@ class HttpTransport:
 
 
 class RecordedTransport:
-    """Responses from ``folder/<request_key>.json``: {"status": int|null, "body": str}."""
+    """Responses from ``folder/<request_key>.json``: {"status": int|null, "body": str}.
+
+    The folder is read by the tasks, so on a cluster it must be on a file
+    system every executor can read."""
 
     def __init__(self, folder: str):
         self.folder = folder
