@@ -29,10 +29,19 @@ def keep_greatest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return winners.select(*[F.col(k) if k in key else F.col(f"_w.{k}") for k in df.columns])
 
 
-def latest_transfers(raw: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
+def latest_transfers(raw: DataFrame, key: Sequence[str] = ("event_id",),
+                     columns: Sequence[str] | None = None) -> DataFrame:
     """Canonical transfers: the newest observation per key, plus the exact
     token amount.  ``key`` may be the table definition's
-    ``("from_address", "block_timestamp", "event_id")``."""
+    ``("from_address", "block_timestamp", "event_id")``.
+
+    ``columns`` limits the output to what a caller uses (key and ordering
+    columns are always kept).  The projection happens before the
+    aggregation, so the scan reads only those columns; rows that tie on all
+    kept columns are interchangeable for such a caller."""
+    if columns is not None:
+        keep = list(dict.fromkeys([*key, *LATEST_ORDER, *columns]))
+        raw = raw.select(*keep)
     latest = keep_greatest(raw, key, LATEST_ORDER)
     return latest.withColumn("amount_token", token_amount(F.col("amount_raw")))
 

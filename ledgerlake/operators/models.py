@@ -15,17 +15,20 @@ STAGED_COLUMNS = [
 
 
 def stg_transfers(raw: DataFrame) -> DataFrame:
-    """Narrow integer types, lower-case both addresses, exact decimal amount."""
-    return raw.select(
-        "event_id", "tx_hash",
-        F.col("log_index").cast("int").alias("log_index"),
-        F.col("block_number").cast("bigint").alias("block_number"),
-        "block_timestamp",
-        F.lower("from_address").alias("from_address"),
-        F.lower("to_address").alias("to_address"),
-        F.col("amount_raw").cast("decimal(38,0)").alias("amount_raw"),
-        "ingested_at",
-    )
+    """Narrow integer types, lower-case both addresses, exact decimal amount.
+
+    Columns absent from ``raw`` (pruned by the caller) are left out."""
+    staged = {
+        "event_id": F.col("event_id"), "tx_hash": F.col("tx_hash"),
+        "log_index": F.col("log_index").cast("int"),
+        "block_number": F.col("block_number").cast("bigint"),
+        "block_timestamp": F.col("block_timestamp"),
+        "from_address": F.lower("from_address"),
+        "to_address": F.lower("to_address"),
+        "amount_raw": F.col("amount_raw").cast("decimal(38,0)"),
+        "ingested_at": F.col("ingested_at"),
+    }
+    return raw.select(*[expr.alias(c) for c, expr in staged.items() if c in raw.columns])
 
 
 def with_token_amount(df: DataFrame) -> DataFrame:
@@ -43,17 +46,22 @@ def enriched_transfers(raw: DataFrame) -> DataFrame:
     return with_size_bucket(with_token_amount(stg_transfers(raw)))
 
 
-def canonical_transfers(raw: DataFrame) -> DataFrame:
-    """One row per event_id (newest observation), staged with the token amount."""
-    latest = latest_transfers(raw).drop("amount_token")
+def canonical_transfers(raw: DataFrame, columns=None) -> DataFrame:
+    """One row per event_id (newest observation), staged with the token
+    amount; ``columns`` limits what is read (see ``latest_transfers``)."""
+    latest = latest_transfers(raw, columns=columns).drop("amount_token")
     return with_token_amount(stg_transfers(latest))
 
 
-def fct_transfers(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def fct_transfers(raw: DataFrame, dedupe: bool = True, columns=None) -> DataFrame:
     """The fact mart: enriched transfers without zero amounts.
 
     ``dedupe=False`` gives the mart without the canonical step, so replays
-    stay in it (as the original pipeline builds it).
+    stay in it (as the original pipeline builds it).  ``columns`` limits what
+    is read for callers that use only a few columns.
     """
-    base = latest_transfers(raw).drop("amount_token") if dedupe else raw
+    if dedupe:
+        base = latest_transfers(raw, columns=columns).drop("amount_token")
+    else:
+        base = raw if columns is None else raw.select(*dict.fromkeys(["event_id", "amount_raw", *columns]))
     return enriched_transfers(base).where(F.col("amount_raw") != 0)

@@ -9,23 +9,23 @@ from ledgerlake.session import use_utc
 from ledgerlake.sources import tables
 
 
-def _mart(spark: SparkSession, tables_dir: str, dedupe: bool) -> DataFrame:
+def _mart(spark: SparkSession, tables_dir: str, dedupe: bool, columns=None) -> DataFrame:
     use_utc(spark)
-    return models.fct_transfers(tables.raw_transfers(spark, tables_dir), dedupe=dedupe)
+    return models.fct_transfers(tables.raw_transfers(spark, tables_dir), dedupe=dedupe, columns=columns)
 
 
 def check_unique(spark: SparkSession, tables_dir: str, dedupe: bool = False,
                  column: str = "event_id") -> DataFrame:
     """Duplicated ids in the fact mart (by default as built without dedup)."""
-    return quality.check_unique(_mart(spark, tables_dir, dedupe), column)
+    return quality.check_unique(_mart(spark, tables_dir, dedupe, [column]), column)
 
 
 def check_not_null(spark: SparkSession, tables_dir: str, dedupe: bool = False) -> DataFrame:
-    return quality.check_not_null(_mart(spark, tables_dir, dedupe))
+    return quality.check_not_null(_mart(spark, tables_dir, dedupe, ["tx_hash", "log_index"]))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str, dedupe: bool = False) -> DataFrame:
-    return quality.check_accepted_values(_mart(spark, tables_dir, dedupe))
+    return quality.check_accepted_values(_mart(spark, tables_dir, dedupe, ["amount_raw"]))
 
 
 def check_freshness(spark: SparkSession, tables_dir: str, as_of=quality.DEFAULT_AS_OF) -> DataFrame:
@@ -40,5 +40,5 @@ def verify_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, tables_dir: str, as_of=quality.DEFAULT_AS_OF) -> DataFrame:
     """All four checks over the canonical fact mart and the landing table."""
-    mart = _mart(spark, tables_dir, dedupe=True)
+    mart = _mart(spark, tables_dir, dedupe=True, columns=["amount_raw"])
     return quality.quality_gate(mart, tables.raw_transfers(spark, tables_dir), as_of)

@@ -41,13 +41,17 @@ def fct_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.fct_transfers(_raw(spark, tables_dir))
 
 
+# Columns the time marts use; their scans read only these (plus ordering).
+TIME_MART_COLUMNS = ("block_timestamp", "amount_raw", "from_address")
+
+
 def fct_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    canonical = models.canonical_transfers(_raw(spark, tables_dir))
+    canonical = models.canonical_transfers(_raw(spark, tables_dir), TIME_MART_COLUMNS)
     return rollups.hourly_activity(canonical).orderBy("hour")
 
 
 def fct_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    canonical = models.canonical_transfers(_raw(spark, tables_dir))
+    canonical = models.canonical_transfers(_raw(spark, tables_dir), TIME_MART_COLUMNS)
     return rollups.daily_summary(canonical).orderBy("day")
 
 

@@ -14,16 +14,20 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.raw_transfers(spark, tables_dir)
 
 
+# Columns the time marts use; the scans read only these (plus ordering).
+_TIME_MART_COLUMNS = ("block_timestamp", "amount_raw", "from_address")
+
+
 def _hourly(spark, tables_dir):
-    return rollups.hourly_activity(models.canonical_transfers(_raw(spark, tables_dir)))
+    return rollups.hourly_activity(models.canonical_transfers(_raw(spark, tables_dir), _TIME_MART_COLUMNS))
 
 
 def _daily(spark, tables_dir):
-    return rollups.daily_summary(models.canonical_transfers(_raw(spark, tables_dir)))
+    return rollups.daily_summary(models.canonical_transfers(_raw(spark, tables_dir), _TIME_MART_COLUMNS))
 
 
-def _facts(spark, tables_dir):
-    return models.fct_transfers(_raw(spark, tables_dir))
+def _facts(spark, tables_dir, columns=("amount_raw", "from_address")):
+    return models.fct_transfers(_raw(spark, tables_dir), columns=columns)
 
 
 def kpi_total_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def top_senders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 
 def top_receivers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return reports.top_receivers(_facts(spark, tables_dir), k)
+    return reports.top_receivers(_facts(spark, tables_dir, ("amount_raw", "to_address")), k)
 
 
 def daily_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:

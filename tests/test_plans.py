@@ -27,3 +27,9 @@ def test_reports_read_only_needed_columns(spark, sf0001):
 def test_dedup_is_an_aggregation_not_a_window(spark, sf0001):
     plan = _plan(marts.latest_transfers(spark, sf0001))
     assert "Window" not in plan and "partial_max" in plan
+
+
+def test_reports_prune_columns_before_dedup(spark, sf0001):
+    plan = _plan(reports.top_senders(spark, sf0001))
+    schema = plan.split("ReadSchema: ")[1].split(">")[0]
+    assert "to_address" not in schema and "tx_hash" not in schema and "log_index" not in schema
