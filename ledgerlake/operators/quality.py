@@ -57,6 +57,21 @@ def check_freshness(raw: DataFrame, as_of=DEFAULT_AS_OF,
     return counted.select((F.col("rows") > 0).alias("fresh"), "rows")
 
 
+def check_freshness_table(spark, table: str, as_of=DEFAULT_AS_OF,
+                          hours: int = FRESHNESS_WINDOW_HOURS) -> DataFrame:
+    """Freshness over a landing table on disk.  The window's start bounds the
+    read, so a month-partitioned table lists only the months that can hold
+    fresh rows."""
+    from datetime import datetime, timedelta
+
+    from ledgerlake.sources.tables import scan_raw_table
+
+    start = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))
+    raw = scan_raw_table(spark, table, start=(start - timedelta(hours=hours)).isoformat(sep=" "),
+                         view_name=None)
+    return check_freshness(raw, as_of, hours)
+
+
 def verify_event_ids(raw: DataFrame) -> DataFrame:
     """Rows whose stored event id differs from the identity of their hash and index."""
     expected = event_id(F.col("tx_hash"), F.col("log_index"))

@@ -67,3 +67,14 @@ def test_marts_replace_whole(spark):
     live = marts.publish_marts(spark, marts.build_marts(raw, f"{work}/s2"), f"{work}/marts")
     assert sorted(spark.read.parquet(live["fct_daily_summary"]).collect()) == first
     assert spark.read.parquet(live["fct_transfers"]).count() == 4
+
+
+def test_freshness_on_a_partitioned_table_prunes_months(spark):
+    from ledgerlake.operators import quality
+
+    table = tempfile.mkdtemp(prefix="fresh-") + "/raw"
+    landing.append_raw(raw_df(spark, rows(5, 1) + rows(5, 3)), table, "b1")
+    df = quality.check_freshness_table(spark, table, "2025-03-02 03:00:00")
+    assert df.first()["rows"] == 5
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "block_month" in plan
