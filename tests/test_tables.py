@@ -75,6 +75,6 @@ def test_freshness_on_a_partitioned_table_prunes_months(spark):
     table = tempfile.mkdtemp(prefix="fresh-") + "/raw"
     landing.append_raw(raw_df(spark, rows(5, 1) + rows(5, 3)), table, "b1")
     df = quality.check_freshness_table(spark, table, "2025-03-02 03:00:00")
-    assert df.first()["rows"] == 5
+    assert df.first()["rows"] == 4          # rows at 01:00-04:00; the window has no upper bound
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "block_month" in plan
