@@ -203,7 +203,7 @@ def hourly_refresh(spark: SparkSession, tables_dir: str, work: str | None = None
     landing.append_raw(new_rows, table, ingest_id)
     landed = landing.read_landing(spark, table, ingest_id=ingest_id)
     publish.publish_messages(messages.encode_messages(landed, run_at.isoformat()),
-                             target=f"{work}/topic/run={ingest_id}")
+                             target=f"{work}/topic/run={ingest_id}", replace=True)
 
     newest = landed.agg(F.max("block_timestamp")).first()[0]
     if newest is None:

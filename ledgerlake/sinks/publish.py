@@ -19,8 +19,12 @@ PARTITIONS = 6
 
 def publish_messages(messages: DataFrame, target: str | None = None,
                      kafka_options: dict | None = None, topic: str = TOPIC,
-                     partitions: int = PARTITIONS) -> int:
-    """Publish (key, value) records; returns the number of records written."""
+                     partitions: int = PARTITIONS, replace: bool = False) -> int:
+    """Publish (key, value) records; returns the number of records written.
+
+    ``replace`` overwrites ``target`` instead of appending to it, for a
+    folder that belongs to one run, so that rerunning the run publishes its
+    records once."""
     obs = Observation("published")
     keyed = messages.select("key", "value", topic_partition(F.col("key"), partitions).alias("partition"))
     counted = keyed.observe(obs, F.count(F.lit(1)).alias("records"))
@@ -31,5 +35,5 @@ def publish_messages(messages: DataFrame, target: str | None = None,
     else:
         if target is None:
             raise ValueError("a target folder or Kafka options are required")
-        counted.write.mode("append").partitionBy("partition").parquet(target)
+        counted.write.mode("overwrite" if replace else "append").partitionBy("partition").parquet(target)
     return int(obs.get["records"])
