@@ -145,3 +145,25 @@ def test_dashboard_panels_equal_standalone_reports(spark, sf001):
     counts = {r.size_bucket: r.transfer_count for r in report_jobs.count_by_size_bucket(spark, sf001).collect()}
     assert {p["size_bucket"]: p["transfer_count"] for p in panels["count_by_size_bucket"]} == counts
     assert panels["kpi_total_transfers"][0]["value"] == report_jobs.kpi_total_transfers(spark, sf001).first().value
+
+
+def test_repeating_a_refresh_run_changes_nothing(spark, sf001):
+    import datetime as dt
+    import tempfile
+
+    from ledgerlake.sinks import landing
+
+    work = tempfile.mkdtemp(prefix="refresh-")
+    run_at = dt.datetime(2025, 3, 16, 1, 0, 0)
+
+    def snapshot():
+        raw = sorted(landing.read_landing(spark, f"{work}/raw_transfers").collect())
+        topic = sorted(spark.read.parquet(f"{work}/topic").collect())
+        facts = sorted(spark.read.parquet(f"{work}/marts/fct_transfers").collect())
+        return raw, topic, facts
+
+    jobs.hourly_refresh(spark, sf001, work=work, run_at=run_at)
+    first = snapshot()
+    jobs.hourly_refresh(spark, sf001, work=work, run_at=run_at)
+    assert snapshot() == first
+    assert len(first[0]) == len(first[1]) > 0
