@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.functions.timeutil import month_key
 from ledgerlake.operators import rollups
+from ledgerlake.session import path_exists
 
 SORT_KEY = ["from_address", "block_timestamp", "event_id"]
 
@@ -67,10 +68,18 @@ def write_partials(rows: DataFrame, rollup_root: str, ingest_id: str) -> None:
         write_batch_partitions(partial.coalesce(1), f"{rollup_root}/{grain}", ["ingest_id"])
 
 
+def partial_schema(grain: str) -> str:
+    """Declared schema of stored rollup partials of ``grain`` ('hour'/'day')."""
+    return (f"{grain} {'timestamp' if grain == 'hour' else 'date'}, transfer_count bigint, "
+            "volume_raw decimal(38,0), unique_senders bigint, senders_sketch binary, ingest_id string")
+
+
 def read_partials(spark: SparkSession, rollup_root: str, grain: str) -> DataFrame:
-    schema = (f"{grain} {'timestamp' if grain == 'hour' else 'date'}, transfer_count bigint, "
-              "volume_raw decimal(38,0), unique_senders bigint, senders_sketch binary, ingest_id string")
-    return spark.read.schema(schema).parquet(f"{rollup_root}/{grain}")
+    """Stored partials of ``grain``; an empty frame when none were written."""
+    path = f"{rollup_root}/{grain}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], partial_schema(grain))
+    return spark.read.schema(partial_schema(grain)).parquet(path)
 
 
 def write_rejects(rejects: DataFrame, path: str, ingest_id: str) -> None:
