@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from decimal import Decimal
 import tempfile
 
 
@@ -24,9 +25,8 @@ def _work():
     return tempfile.mkdtemp(prefix="ingest-test-")
 
 
-def _tables(work, canonical=False):
-    return ingest.IngestTables(f"{work}/raw", f"{work}/rejects", f"{work}/rollups",
-                               f"{work}/canonical" if canonical else None)
+def _tables(work):
+    return ingest.IngestTables(f"{work}/raw", f"{work}/rejects", f"{work}/rollups")
 
 
 def _add_file(spark, topic_dir, rows):
@@ -52,13 +52,12 @@ def test_drain_resumes_from_checkpoint(spark):
 
 def test_rerun_batch_replaces_its_own_rows(spark):
     work = _work()
-    t = _tables(work, canonical=True)
+    t = _tables(work)
     batch = messages_df(spark, [("k", msg("a"), 0, 0), ("k", msg("a", amount=7), 0, 1), ("k", msg("b"), 0, 2)])
     assert ingest.process_batch(spark, batch, "q-000001", t) == 2
     first = sorted(landing.read_landing(spark, t.landing).collect())
     ingest.process_batch(spark, batch, "q-000001", t)
     assert sorted(landing.read_landing(spark, t.landing).collect()) == first
-    assert sorted(r.event_id for r in landing.read_landing(spark, t.canonical).collect()) == ["a", "b"]
     assert {r.event_id: int(r.amount_raw) for r in first} == {"a": 7, "b": 5}
 
 
@@ -73,14 +72,41 @@ def test_empty_batch_writes_nothing(spark):
 
 
 def test_replays_across_batches_add_no_canonical_row(spark):
+    from ledgerlake.streaming import canonical
+
     work = _work()
-    t = _tables(work, canonical=True)
-    ingest.process_batch(spark, messages_df(spark, [("k", msg("a"), 0, 0)]), "q-1", t)
-    ingest.process_batch(spark, messages_df(spark, [("k", msg("a", amount=9), 0, 5), ("k", msg("b"), 0, 6)]), "q-2", t)
-    canon = landing.read_landing(spark, t.canonical).collect()
-    assert sorted((r.event_id, int(r.amount_raw)) for r in canon) == [("a", 5), ("b", 5)]
-    # the landing table keeps every batch's rows (dedup is per batch there)
-    assert landing.read_landing(spark, t.landing).count() == 3
+    topic = f"{work}/topic"
+    table = f"{work}/canonical"
+    canonical.write_canonical(spark.createDataFrame(       # already stored before the stream starts
+        [("s", "0xs", 1, 10, dt.datetime(2025, 3, 1), "0xS1", "0xR", Decimal(5), dt.datetime(2025, 3, 1))],
+        "event_id string, tx_hash string, log_index bigint, block_number bigint, block_timestamp timestamp, "
+        "from_address string, to_address string, amount_raw decimal(38,0), ingested_at timestamp"), table, "base")
+
+    def run():
+        q = canonical.start_canonical_dedup(spark, source.file_messages(spark, topic), table,
+                                            f"{work}/ckpt", available_now=True)
+        q.awaitTermination()
+
+    _add_file(spark, topic, [("k", msg("a"), 0, 0), ("k", msg("a", amount=7), 0, 1), ("k", msg("s", amount=1), 0, 2)])
+    run()
+    _add_file(spark, topic, [("k", msg("a", amount=9), 0, 5), ("k", msg("b"), 0, 6),
+                             ("k", msg("c", seconds=HOUR0 - 30 * 86400), 0, 7)])
+    run()
+    canon = canonical.read_canonical(spark, table).collect()
+    assert sorted((r.event_id, int(r.amount_raw)) for r in canon) == [("a", 7), ("b", 5), ("c", 5), ("s", 5)]
+    run()                                                   # nothing new: nothing admitted
+    assert canonical.read_canonical(spark, table).count() == 4
+
+
+def test_rerun_of_a_dedup_batch_keeps_its_rows(spark):
+    from ledgerlake.streaming import canonical
+
+    table = _work() + "/canonical"
+    batch = messages_df(spark, [("k", msg("a"), 0, 0), ("k", msg("b"), 0, 1)])
+    assert canonical.process_batch(spark, batch, "d-1", table) == 2
+    assert canonical.process_batch(spark, batch, "d-1", table) == 2
+    assert canonical.process_batch(spark, batch, "d-2", table) == 0
+    assert sorted(r.event_id for r in canonical.read_canonical(spark, table).collect()) == ["a", "b"]
 
 
 def test_partials_merge_across_batches_and_keep_late_rows(spark):
