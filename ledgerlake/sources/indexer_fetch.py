@@ -14,12 +14,18 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from ledgerlake import schemas
 from ledgerlake.sources.transport import make_transport
 
+# Code of this module runs in Python workers; ship it with the job so the
+# package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class Chunk(InputPartition):
     def __init__(self, start: int, end: int):

@@ -18,9 +18,11 @@ need one, 100 blocks per batched request, inside ``mapInPandas`` tasks.
 from __future__ import annotations
 
 import json
+import sys
 import time
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
@@ -28,6 +30,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 from ledgerlake.operators.decode import TRANSFER_TOPIC
 from ledgerlake.sources.transport import make_transport
 
+# Code of this module runs in Python workers; ship it with the job so the
+# package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_SCHEMA = (
     "run_id bigint, feed string, start_block bigint, end_block bigint, attempt int, "
     "requested_at timestamp, status_code int, error string, "

@@ -11,9 +11,16 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import sys
 import urllib.error
 import urllib.request
 
+from pyspark import cloudpickle
+
+# Code of this module runs in Python workers; ship it with the job so the
+# package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def request_key(payload) -> str:
     """Canonical name of a request: SHA-256 of its sorted, compact JSON."""
