@@ -10,6 +10,8 @@ closed months are later rewritten into fewer, globally sorted files by
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,13 @@ def write_batch_partitions(df: DataFrame, path: str, partition_cols: list[str],
 
 def append_raw(rows: DataFrame, table: str, ingest_id: str, ingested_at=None) -> DataFrame:
     """Append rows to the landing table as batch ``ingest_id``; returns the
-    rows as written (lazy).  Writing the same batch again replaces it."""
+    rows as written (lazy).  Writing the same batch again replaces it.
+
+    A missing ``ingested_at`` defaults to ``ingested_at`` or, when that is not
+    given, to the write time, fixed once so that retried tasks agree."""
+    if ingested_at is None:
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        ingested_at = F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
     landed = landing_rows(rows, ingest_id, ingested_at)
     write_batch_partitions(landed, table, ["block_month", "ingest_id"], SORT_KEY)
     return landed

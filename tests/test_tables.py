@@ -78,3 +78,12 @@ def test_freshness_on_a_partitioned_table_prunes_months(spark):
     assert df.first()["rows"] == 4          # rows at 01:00-04:00; the window has no upper bound
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "block_month" in plan
+
+
+def test_missing_ingest_time_defaults_to_write_time(spark):
+    table = tempfile.mkdtemp(prefix="land-") + "/raw"
+    df = raw_df(spark, rows(3, 3)).withColumn("ingested_at", F.lit(None).cast("timestamp"))
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    landing.append_raw(df, table, "b1")
+    got = [r.ingested_at for r in landing.read_landing(spark, table).collect()]
+    assert len(set(got)) == 1 and got[0] >= before - dt.timedelta(seconds=1)
