@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas
 from ledgerlake.operators import backfill, decode, messages, quality, reports
-from ledgerlake.session import new_work_dir, path_exists, use_utc
+from ledgerlake.session import new_work_dir, path_exists, run_concurrently, use_utc
 from ledgerlake.sinks import compaction, landing, marts, publish
 from ledgerlake.sources import indexer, ranges, rpc, tables
 from ledgerlake.plans import streams
@@ -112,20 +112,25 @@ def rpc_backfill(spark: SparkSession, tables_dir: str, work: str | None = None,
     ingest_id = f"rpc_backfill-{run_at:%Y%m%dT%H%M%S}"
     table = f"{work}/raw_transfers"
     rollup_root = f"{work}/rollups"
-    streams.bootstrap_partials(spark, tables.raw_transfers(spark, tables_dir), rollup_root)
     # one decode pass, materialised; rows, rejects and the summary read it
-    plan.checked.write.mode("overwrite").parquet(f"{work}/_checked")
+    run_concurrently(
+        lambda: streams.bootstrap_partials(spark, tables.raw_transfers(spark, tables_dir), rollup_root),
+        lambda: plan.checked.write.mode("overwrite").parquet(f"{work}/_checked"),
+        lambda: landing.write_failed_ranges(plan.failed, f"{work}/failed_ranges", ingest_id),
+    )
     checked = spark.read.parquet(f"{work}/_checked")
     rows = plan.rows_from(checked)
     landing.append_raw(rows.select(*schemas.RAW_COLUMNS), table, ingest_id)
     landed = landing.read_landing(spark, table, ingest_id=ingest_id)
-    landing.write_partials(landed, rollup_root, ingest_id)
-    landing.write_failed_ranges(plan.failed, f"{work}/failed_ranges", ingest_id)
-    landing.write_rejects(plan.rejects_from(checked), f"{work}/rejected_records", ingest_id)
-    staged = marts.build_marts(_landing_view(spark, tables_dir, table), f"{work}/_staging")
+    staged = {}
+    run_concurrently(
+        lambda: landing.write_partials(landed, rollup_root, ingest_id),
+        lambda: landing.write_rejects(plan.rejects_from(checked), f"{work}/rejected_records", ingest_id),
+        lambda: staged.update(marts.build_marts(_landing_view(spark, tables_dir, table), f"{work}/_staging")),
+        lambda: backfill.run_summary(attempts, logs, plan, rows=rows).write.mode("overwrite").parquet(
+            f"{work}/run_summary"),
+    )
     marts.publish_marts(spark, staged, f"{work}/marts")
-    backfill.run_summary(attempts, logs, plan, rows=rows).write.mode("overwrite").parquet(
-        f"{work}/run_summary")
     return landed
 
 
@@ -143,12 +148,17 @@ def indexer_backfill(spark: SparkSession, tables_dir: str, work: str | None = No
     ingest_id = f"indexer_backfill-{run_at:%Y%m%dT%H%M%S}"
     table = f"{work}/raw_transfers"
     rollup_root = f"{work}/rollups"
-    streams.bootstrap_partials(spark, tables.raw_transfers(spark, tables_dir), rollup_root)
-    landing.append_raw(rows, table, ingest_id)
+    run_concurrently(
+        lambda: streams.bootstrap_partials(spark, tables.raw_transfers(spark, tables_dir), rollup_root),
+        lambda: landing.append_raw(rows, table, ingest_id),
+    )
     landed = landing.read_landing(spark, table, ingest_id=ingest_id)
-    landing.write_partials(landed, rollup_root, ingest_id)
-    landing.write_rejects(rejects, f"{work}/rejected_records", ingest_id)
-    staged = marts.build_marts(_landing_view(spark, tables_dir, table), f"{work}/_staging")
+    staged = {}
+    run_concurrently(
+        lambda: landing.write_partials(landed, rollup_root, ingest_id),
+        lambda: landing.write_rejects(rejects, f"{work}/rejected_records", ingest_id),
+        lambda: staged.update(marts.build_marts(_landing_view(spark, tables_dir, table), f"{work}/_staging")),
+    )
     marts.publish_marts(spark, staged, f"{work}/marts")
     return landed
 

@@ -116,3 +116,28 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def run_concurrently(*actions) -> list:
+    """Run independent Spark actions from separate threads.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    independent writes of one job (marts, partials, rejects) share the
+    executors instead of waiting for each other.  The first failure is
+    raised after all actions have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        results, error = [], None
+        for f in futures:
+            try:
+                results.append(f.result())
+            except Exception as e:
+                error = error or e
+                results.append(None)
+    if error is not None:
+        raise error
+    return results

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.functions.timeutil import month_key
 from ledgerlake.operators import rollups
-from ledgerlake.session import path_exists
+from ledgerlake.session import path_exists, run_concurrently
 
 SORT_KEY = ["from_address", "block_timestamp", "event_id"]
 
@@ -71,10 +71,12 @@ def append_raw(rows: DataFrame, table: str, ingest_id: str, ingested_at=None) ->
 
 def write_partials(rows: DataFrame, rollup_root: str, ingest_id: str) -> None:
     """Write hourly and daily partial aggregates of ``rows`` for one batch."""
-    for grain in ("hour", "day"):
+    def write(grain):
         partial = rollups.partial_rollup(rows, grain).withColumn("ingest_id", F.lit(ingest_id))
         write_batch_partitions(partial.coalesce(1), f"{rollup_root}/{grain}", ["ingest_id"])
 
+    run_concurrently(lambda: write("hour"), lambda: write("day"))
+
 
 def partial_schema(grain: str) -> str:
     """Declared schema of stored rollup partials of ``grain`` ('hour'/'day')."""

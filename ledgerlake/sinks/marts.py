@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import models, rollups
-from ledgerlake.session import path_exists, rename
+from ledgerlake.session import path_exists, rename, run_concurrently
 
 MARTS = ("fct_transfers", "fct_hourly_activity", "fct_daily_summary")
 
@@ -29,11 +29,13 @@ def build_marts(raw: DataFrame, staging: str) -> dict[str, str]:
     canonical = spark.read.parquet(canonical_path)
     facts = models.with_size_bucket(canonical).where("amount_raw != 0")
     paths = {name: f"{staging}/{name}" for name in MARTS}
-    facts.write.mode("overwrite").parquet(paths["fct_transfers"])
-    rollups.hourly_activity(canonical).orderBy("hour").write.mode("overwrite").parquet(
-        paths["fct_hourly_activity"])
-    rollups.daily_summary(canonical).orderBy("day").write.mode("overwrite").parquet(
-        paths["fct_daily_summary"])
+    run_concurrently(
+        lambda: facts.write.mode("overwrite").parquet(paths["fct_transfers"]),
+        lambda: rollups.hourly_activity(canonical).orderBy("hour").write.mode("overwrite").parquet(
+            paths["fct_hourly_activity"]),
+        lambda: rollups.daily_summary(canonical).orderBy("day").write.mode("overwrite").parquet(
+            paths["fct_daily_summary"]),
+    )
     return paths
 
 
