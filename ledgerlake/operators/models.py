@@ -57,7 +57,7 @@ def fct_transfers(raw: DataFrame, dedupe: bool = True, columns=None) -> DataFram
     """The fact mart: enriched transfers without zero amounts.
 
     ``dedupe=False`` gives the mart without the canonical step, so replays
-    stay in it (as the original pipeline builds it).  ``columns`` limits what
+    stay in it, as a mart built straight from the landing table.  ``columns`` limits what
     is read for callers that use only a few columns.
     """
     if dedupe:
