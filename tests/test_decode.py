@@ -16,7 +16,7 @@ def _decode(spark, rows):
     return decode.decode_transfers(logs_df(spark, rows), contract=CONTRACT).collect()
 
 
-def test_reference_vector_decodes(spark):
+def test_known_vector_decodes(spark):
     [r] = _decode(spark, [log_row()])
     assert r.tx_hash == "0xdeadbeef"
     assert r.log_index == 1

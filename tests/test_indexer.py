@@ -13,6 +13,7 @@ from helpers import TRANSFER, pad_topic, SENDER, RECEIVER
 
 
 def item(i, when="2024-05-06T12:00:00Z", topics=None):
+    # A made-up indexer item.
     return {"tx_hash": f"0x{i}", "log_offset": i, "block_height": 100 + i, "block_signed_at": when,
             "raw_log_topics": topics or [TRANSFER, pad_topic(SENDER), pad_topic(RECEIVER)],
             "raw_log_data": "0x" + format(i, "064x"), "extra": "ignored"}
