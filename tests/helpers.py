@@ -4,7 +4,7 @@ from ledgerlake import schemas
 
 TRANSFER = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 # Addresses, hashes and amounts below are made up for the tests.
-CONTRACT = "0x833589fCD6eDb6E08f4c7C32D4f71b54bdA02913"
+CONTRACT = "0x00000000000000000000000000000000C0FfEe01"
 SENDER = "0xabcdef1234567890abcdef1234567890abcdef12"
 RECEIVER = "0xfedcba0987654321fedcba0987654321fedcba09"
 
