@@ -28,11 +28,10 @@ DEFAULT_INGESTED_AT = "2025-03-16T00:00:00"
 
 
 def strict_json(value: Column) -> Column:
-    """True when ``value`` is exactly one strict JSON value (nothing after it)."""
+    """True when ``value`` is exactly one strict JSON value (nothing after it):
+    wrapped in brackets it must parse strictly as a one-element array."""
     wrapped = F.concat(F.lit("["), value, F.lit("]"))
-    return (F.try_parse_json(value).isNotNull()
-            & F.try_parse_json(wrapped).isNotNull()
-            & (F.json_array_length(wrapped) == 1))
+    return F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
 
 
 def with_message_reason(messages: DataFrame) -> DataFrame:
