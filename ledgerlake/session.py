@@ -123,14 +123,19 @@ def run_concurrently(*actions) -> list:
 
     Spark schedules jobs submitted from different threads side by side, so
     independent writes of one job (marts, partials, rejects) share the
-    executors instead of waiting for each other.  The first failure is
-    raised after all actions have finished."""
+    executors instead of waiting for each other.  Each thread inherits the
+    caller's Spark local properties (job group, scheduler pool).  The first
+    failure is raised after all actions have finished."""
     from concurrent.futures import ThreadPoolExecutor
 
+    from pyspark import inheritable_thread_target
+
     if len(actions) <= 1:
         return [a() for a in actions]
+    active = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(active) if active is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(a) for a in actions]
+        futures = [pool.submit(wrap(a)) for a in actions]
         results, error = [], None
         for f in futures:
             try:
