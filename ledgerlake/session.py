@@ -132,8 +132,8 @@ def run_concurrently(*actions) -> list:
 
     if len(actions) <= 1:
         return [a() for a in actions]
-    active = SparkSession.getActiveSession()
-    wrap = inheritable_thread_target(active) if active is not None else inheritable_thread_target
+    active = SparkSession.getActiveSession() or SparkSession.active()
+    wrap = inheritable_thread_target(active)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         futures = [pool.submit(wrap(a)) for a in actions]
         results, error = [], None
