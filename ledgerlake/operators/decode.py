@@ -127,12 +127,17 @@ def decode_transfers(logs: DataFrame, contract: str | Column | None = None,
 
 def rejected_logs(logs: DataFrame, contract: str | Column | None = None,
                   signature: str = TRANSFER_TOPIC) -> DataFrame:
-    """Token-contract logs that do not decode, with the reason (skips excluded)."""
+    """Token-contract logs that do not decode, with the reason (skips excluded).
+
+    Like :func:`decode_transfers`, a single pass: each log yields a
+    one-element array holding its reject row, or null."""
     contract = _contract_column(logs, contract)
     kept = with_decode_reason(logs.where(F.lower("address") == contract), signature)
-    return kept.where(F.col("reason").isNotNull() & (F.col("reason") != SKIP)).select(
+    reject = F.struct(
         F.lit("chain_logs").alias("source"),
         F.concat(F.col("transactionHash"), F.lit(":"), F.col("logIndex")).alias("record"),
         F.col("reason"),
         F.col("data").alias("payload"),
     )
+    refused = F.col("reason").isNotNull() & (F.col("reason") != SKIP)
+    return kept.select(F.inline(F.when(refused, F.array(reject))))
