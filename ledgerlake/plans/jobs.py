@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators import backfill, decode, messages, quality, reports
+from ledgerlake.operators import backfill, decode, messages, models, quality, reports, rollups
 from ledgerlake.session import new_work_dir, path_exists, run_concurrently, use_utc
 from ledgerlake.sinks import compaction, landing, marts, publish
 from ledgerlake.sources import indexer, ranges, rpc, tables
@@ -235,16 +235,21 @@ def hourly_refresh(spark: SparkSession, tables_dir: str, work: str | None = None
 def dashboard_refresh(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Recompute all thirteen dashboard panels in one refresh.
 
-    The marts are rebuilt once and the panels read them (figures read the
-    landing table, as the dashboard does).  Returns one row per panel: its
-    name, row count and rows as a JSON array."""
+    Canonical rows are deduplicated once, on only the columns the panels use,
+    and written to the refresh's folder; the fact, hourly and daily views are
+    derived from that table, and all panels are computed in one action, where
+    Spark reuses the shared exchanges.  Figures read the landing table, as the
+    dashboard does.  Returns one row per panel: its name, row count and rows
+    as a JSON array."""
     use_utc(spark)
     work = work or new_work_dir(spark, "dashboard_refresh")
     raw = tables.raw_transfers(spark, tables_dir)
-    live = marts.build_marts(raw, f"{work}/marts")
-    facts = spark.read.parquet(live["fct_transfers"])
-    hourly = spark.read.parquet(live["fct_hourly_activity"])
-    daily = spark.read.parquet(live["fct_daily_summary"])
+    canonical_path = f"{work}/canonical"
+    models.canonical_transfers(raw, PANEL_COLUMNS).write.mode("overwrite").parquet(canonical_path)
+    canonical = spark.read.parquet(canonical_path)
+    facts = models.with_size_bucket(canonical).where(F.col("amount_raw") != 0)
+    hourly = rollups.hourly_activity(canonical)
+    daily = rollups.daily_summary(canonical)
     panels = {
         "kpi_total_volume": reports.kpi_total_volume(raw),
         "kpi_total_transfers": reports.kpi_total_transfers(raw),
@@ -266,3 +271,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, work: str | None = N
                      F.to_json(F.collect_list(F.struct(*df.columns))).alias("result"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+# Columns of the canonical rows the dashboard panels use.
+PANEL_COLUMNS = ("block_timestamp", "amount_raw", "from_address", "to_address")
