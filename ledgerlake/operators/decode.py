@@ -49,13 +49,12 @@ def token_contract(logs: DataFrame) -> Column:
 
 def with_conversions(logs: DataFrame) -> DataFrame:
     """Add the converted fields once: ``_log_index``, ``_block``, ``_seconds``
-    (epoch seconds or null), ``_amount`` and ``_data_hex``."""
+    (epoch seconds or null) and ``_amount``."""
     return logs.select(
         "*",
         hexcodec.hex_to_long(F.col("logIndex")).alias("_log_index"),
         hexcodec.hex_to_long(F.col("blockNumber")).alias("_block"),
         hexcodec.hex_to_epoch_seconds(F.col("blockTimestamp")).alias("_seconds"),
-        F.coalesce(hexcodec.is_hex(F.col("data")), F.lit(False)).alias("_data_hex"),
         hexcodec.hex_to_decimal(F.col("data")).alias("_amount"),
     )
 
@@ -66,8 +65,11 @@ def decode_reason(signature: str = TRANSFER_TOPIC) -> Column:
     bad_hex, empty_timestamp, amount_overflow."""
     ts = F.col("blockTimestamp")
     ts_present = ts.isNotNull() & (ts != "")
-    bad_hex = (F.col("_log_index").isNull() | F.col("_block").isNull() | ~F.col("_data_hex")
-               | (ts_present & F.col("_seconds").isNull()))
+    # the data's own hex check runs only for the rare rows whose amount did
+    # not convert, to tell bad hex from an amount of 10^38 or more
+    data_not_hex = F.col("_amount").isNull() & ~F.coalesce(hexcodec.is_hex(F.col("data")), F.lit(False))
+    bad_hex = (F.col("_log_index").isNull() | F.col("_block").isNull()
+               | (ts_present & F.col("_seconds").isNull()) | data_not_hex)
     return (F.when(F.size("topics") < 3, "malformed_topics")
             .when(~_is_transfer_topic(_topic(0), signature), SKIP)
             .when(bad_hex, "bad_hex")
