@@ -39,7 +39,7 @@ def failed_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rpc.failed_ranges(tables.fetch_ranges(spark, tables_dir))
 
 
-def backfill_plan(spark: SparkSession, tables_dir: str, ingested_at=None) -> backfill.BackfillPlan:
+def _backfill_plan(spark: SparkSession, tables_dir: str, ingested_at=None) -> backfill.BackfillPlan:
     use_utc(spark)
     return backfill.rpc_backfill(
         tables.fetch_ranges(spark, tables_dir), tables.chain_logs(spark, tables_dir),
@@ -51,12 +51,12 @@ def rpc_backfill_rows(spark: SparkSession, tables_dir: str, ingested_at=None) ->
     """The nine-column rows an RPC backfill appends (without writing them)."""
     from ledgerlake.schemas import RAW_COLUMNS
 
-    return backfill_plan(spark, tables_dir, ingested_at).rows.select(*RAW_COLUMNS)
+    return _backfill_plan(spark, tables_dir, ingested_at).rows.select(*RAW_COLUMNS)
 
 
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per backfill run: ranges, blocks, logs fetched, rows inserted, skips."""
-    plan = backfill_plan(spark, tables_dir)
+    plan = _backfill_plan(spark, tables_dir)
     return backfill.run_summary(tables.fetch_ranges(spark, tables_dir),
                                 tables.chain_logs(spark, tables_dir), plan)
 

@@ -33,3 +33,11 @@ def test_reports_prune_columns_before_dedup(spark, sf0001):
     plan = _plan(reports.top_senders(spark, sf0001))
     schema = plan.split("ReadSchema: ")[1].split(">")[0]
     assert "to_address" not in schema and "tx_hash" not in schema and "log_index" not in schema
+
+
+def test_command_line_lists_every_job():
+    from ledgerlake.__main__ import jobs
+
+    names = set(jobs())
+    assert {"daily_summary_from_logs", "top_senders", "stream_ingest", "hourly_refresh"} <= names
+    assert not any(n.startswith("_") for n in names)
