@@ -1,10 +1,11 @@
 """Block headers, block-time repair and unresolved blocks.
 
 Logs whose provider omitted the block time take it from the recorded block
-headers.  Only the blocks that need a time are looked up: the header side is
-reduced (semi-join) to those blocks, counted, and broadcast when it is within
-the limit, so the logs are joined without being shuffled.  Beyond the limit
-the join falls back to a sort-merge join, where AQE splits a skewed block.
+headers.  The complete headers are counted (a pass over the header table
+only); within the limit they are broadcast and the logs are joined without a
+shuffle.  A larger header table is first reduced (semi-join) to the blocks
+that need a time and checked again; beyond the limit the join falls back to
+a sort-merge join, where AQE splits a skewed block.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import hexcodec
-from ledgerlake.operators.joins import broadcast_if_small
+from ledgerlake.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 
 def block_header_scan(headers: DataFrame) -> DataFrame:
@@ -40,13 +41,17 @@ def fill_block_timestamps(logs: DataFrame, headers_scanned: DataFrame) -> DataFr
     leaves the value as it was.  All other columns pass through unchanged.
     """
     cols = logs.columns
-    needed = logs.where(needs_block_time(F.col("blockTimestamp"))).select(
-        hexcodec.hex_to_long(F.col("blockNumber")).alias("block_number")).where(
-        F.col("block_number").isNotNull()).distinct()
-    hdr = broadcast_if_small(
-        headers_scanned.where("complete").join(needed, "block_number", "left_semi").select(
-            F.col("block_number").alias("_hdr_block"),
-            F.unix_seconds("block_timestamp").alias("_hdr_seconds")))
+    complete = headers_scanned.where("complete").select(
+        F.col("block_number").alias("_hdr_block"),
+        F.unix_seconds("block_timestamp").alias("_hdr_seconds"))
+    if complete.count() <= BROADCAST_ROW_LIMIT:
+        # the whole header side is small: broadcast it, no pass over the logs
+        hdr = F.broadcast(complete)
+    else:
+        needed = logs.where(needs_block_time(F.col("blockTimestamp"))).select(
+            hexcodec.hex_to_long(F.col("blockNumber")).alias("_hdr_block")).where(
+            F.col("_hdr_block").isNotNull()).distinct()
+        hdr = broadcast_if_small(complete.join(needed, "_hdr_block", "left_semi"))
     keyed = logs.withColumn("_block", hexcodec.hex_to_long(F.col("blockNumber")))
     joined = keyed.join(
         hdr, (F.col("_block") == F.col("_hdr_block")) & needs_block_time(F.col("blockTimestamp")),
