@@ -41,3 +41,13 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"daily_summary_from_logs", "top_senders", "stream_ingest", "hourly_refresh"} <= names
     assert not any(n.startswith("_") for n in names)
+
+
+def test_cluster_settings_scale_partitions_with_input():
+    from ledgerlake.session import cluster_conf
+
+    small = cluster_conf(1 << 30, executor_cores=64)
+    large = cluster_conf(100 << 40, executor_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128          # at least two waves
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
