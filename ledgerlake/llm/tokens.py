@@ -9,18 +9,15 @@ from __future__ import annotations
 
 import functools
 import os
-import re
+from array import array
+from itertools import chain
 
-import numpy as np
 from tokenizers import Tokenizer
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_000_000
 
-#: White space other than space and newline; such texts are encoded whole.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-#: Byte-level tokenizers keep white space: a word takes one space before it along.
-_BYTE_LEVEL_WORDS = re.compile(r" ?[^ \n]+|[ \n]+(?![^ \n])|[ \n]+")
-_WORDS = re.compile(r"[^ \n]+")
+#: White space other than space and newline; texts with any are encoded whole.
+_OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,31 +28,46 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    Strings of special tokens inside a text are ordinary text.
-    ``keeps_spaces`` says whether white space has ids of its own."""
+    Strings of special tokens inside a text are ordinary text.  ``keeps_spaces``
+    says that white space has ids: a word then takes one space before it along."""
 
     def __init__(self, path: str, keeps_spaces: bool):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._words = _BYTE_LEVEL_WORDS if keeps_spaces else _WORDS
-        self._ids: dict[str, bytes] = {}
+        self._keeps_spaces = keeps_spaces
+        self._first: dict[str, bytes] = {}      # ids of words at the start of a line
+        self._spaced: dict[str, bytes] = {}     # ids of words after a space
+        self._newline = self._encode_all(["\n"])[0]
 
     def encode(self, text: str) -> bytes:
-        if _OTHER_SPACE.search(text):
+        if any(c in text for c in _OTHER_SPACE):
             return self._encode_all([text])[0]
-        words = self._words.findall(text)
-        ids = self._ids
-        new = [word for word in set(words) if word not in ids]
+        if not self._keeps_spaces:
+            return b"".join(self._look_up(text.replace("\n", " ").split(" "), self._first, ""))
+        if any(pair in text for pair in ("  ", " \n", "\n ", "\n\n")) or text[-1:] == " ":
+            return self._encode_all([text])[0]  # runs of white space merge in ways of their own
+        lines = [line.partition(" ") for line in text.split("\n")]
+        starts = self._look_up([first for first, _, _ in lines], self._first, "")
+        rests = [rest.split(" ") if space else [] for _, space, rest in lines]
+        words = self._look_up(list(chain.from_iterable(rests)), self._spaced, " ")
+        out, at = [], 0
+        for start, rest in zip(starts, rests):
+            out += [self._newline, start, *words[at:at + len(rest)]]
+            at += len(rest)
+        return b"".join(out[1:])
+
+    def _look_up(self, words: list[str], ids: dict[str, bytes], before: str) -> list[bytes]:
+        new = set(words).difference(ids)
         if new:
             if len(ids) + len(new) > MAX_CACHED_WORDS:
                 ids.clear()
-                new = list(set(words))
-            ids.update(zip(new, self._encode_all(new)))
-        return b"".join([ids[word] for word in words])
+                new = set(words)
+            ids.update(zip(new, self._encode_all([before + word for word in new])))
+        return [ids[word] for word in words]
 
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
 
 @functools.lru_cache(maxsize=2)
