@@ -26,6 +26,13 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_range(df: DataFrame, *columns: str) -> DataFrame:
+    """Range-partition and sort.  The number of partitions is fixed, because small rows
+    can stand for much work and would otherwise be merged into few tasks."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, *columns).sortWithinPartitions(*columns)
+
+
 def text_key(text: Column | str = "text") -> Column:
     """Tells rows with the same id but different texts apart."""
     return F.xxhash64(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.common import join_by_document, read, text_key
+from ledgerlake.llm.common import by_range, join_by_document, read, text_key
 
 _KEYS = ["h1", "h2", "__id", "__key"]
 
@@ -45,9 +45,8 @@ def repeated_line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int =
                            T.StructField("__id", id_type), T.StructField("__key", T.LongType()),
                            T.StructField("lines", T.ArrayType(T.IntegerType()))])
     hashed = lines.mapInArrow(lambda batches: _hash_lines(batches, min_chars), schema)
-    runs = (hashed.repartitionByRange(*_KEYS).sortWithinPartitions(*_KEYS)
-            .mapInArrow(lambda batches: _repeats(batches, min_docs),
-                        T.StructType([*schema, T.StructField("docs", T.IntegerType())])))
+    runs = by_range(hashed, *_KEYS).mapInArrow(lambda batches: _repeats(batches, min_docs), T.StructType(
+        [*schema, T.StructField("docs", T.IntegerType())]))
     same_line = Window.partitionBy("h1", "h2")
     settled = (runs.where("docs is not null")
                .withColumn("total", F.sum("docs").over(same_line))

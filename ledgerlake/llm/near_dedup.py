@@ -19,7 +19,7 @@ border cuts meet in a second, small pass.
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.common import mix, read, window_codes, word_codes, written
+from ledgerlake.llm.common import by_range, mix, read, window_codes, word_codes, written
 
 SKETCH_BITS = 18
 BANDS, ROWS = 12, 3
@@ -62,8 +62,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
                            "text_id binary, buckets array<bigint>, shingles binary")
                .select(F.explode("buckets").alias("bucket"), "text_id", "shingles"))
     schema = "a binary, b binary, bucket bigint, shingles binary"
-    first = written(members.repartitionByRange("bucket", "text_id").sortWithinPartitions("bucket", "text_id")
-                    .mapInArrow(lambda batches: _links(batches, similarity, True), schema), "links")
+    first = written(by_range(members, "bucket", "text_id").mapInArrow(lambda batches: _links(batches, similarity, True), schema), "links")
     leaders = first.where("b is null").select("bucket", F.col("a").alias("text_id"), "shingles")
     second = (leaders.repartition("bucket").sortWithinPartitions("bucket", "text_id")
               .mapInArrow(lambda batches: _links(batches, similarity, False), schema))
@@ -212,23 +211,25 @@ def _links(batches: Iterator[pa.RecordBatch], similarity: float,
 
     def cut() -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"a": a, "b": None, "bucket": bucket, "shingles": x}
-                                           for a, x, _ in leaders], schema)
+                                           for a, x in leaders], schema)
 
     for bucket, members in groupby(rows, key=lambda row: row["bucket"]):
         if leaders and pieces and first:
             yield cut()
         first &= not leaders
-        leaders, having, found = [], {}, []
+        leaders, having, sizes, found = [], {}, array("q"), []      # having: leaders by shingle
         for row in members:
             own = np.frombuffer(row["shingles"], "<u4").tolist()
-            common = Counter(leader for shingle in own for leader in having.get(shingle, ()))
-            alike = [leader for leader, n in common.items()
-                     if n >= similarity * (len(own) + leaders[leader][2] - n)]
+            posted = b"".join([having[shingle] for shingle in own if shingle in having])
+            common = np.bincount(np.frombuffer(posted, "<u4"), minlength=len(leaders))
+            alike = np.flatnonzero(common >= similarity * (len(own) + np.array(sizes) - common)) if leaders else []
             found += [{"a": row["text_id"], "b": leaders[leader][0]} for leader in alike]
-            if not alike:
+            if not len(alike):
+                number = len(leaders).to_bytes(4, "little")
                 for shingle in own:
-                    having.setdefault(shingle, []).append(len(leaders))
-                leaders.append((row["text_id"], row["shingles"], len(own)))
+                    having.setdefault(shingle, bytearray()).extend(number)
+                leaders.append((row["text_id"], row["shingles"]))
+                sizes.append(len(own))
         if found:
             yield pa.RecordBatch.from_pylist(found, schema)
     if leaders and pieces:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.common import join_by_document, read, text_key, window_codes, word_codes
+from ledgerlake.llm.common import by_range, join_by_document, read, text_key, window_codes, word_codes, written
 
 _BUCKET = ["minimiser", "__id", "__key", "start"]
 
@@ -51,10 +51,10 @@ def repeated_spans(docs: DataFrame, size: int = 50, minimiser: int = 12) -> Data
     packed = sources.mapInArrow(lambda batches: _pack(batches, size, minimiser), T.StructType(
         [T.StructField("minimiser", T.LongType()), *ident, T.StructField("start", T.IntegerType()),
          T.StructField("words", T.BinaryType())]))
-    settled = (packed.repartitionByRange(*_BUCKET).sortWithinPartitions(*_BUCKET)
-               .mapInArrow(lambda batches: _first_documents(batches, size), T.StructType(
-                   [*ident, T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
-                    T.StructField("code1", T.LongType()), T.StructField("code2", T.LongType())])))
+    settled = written(by_range(packed, *_BUCKET).mapInArrow(
+        lambda batches: _first_documents(batches, size), T.StructType(
+            [*ident, T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
+             T.StructField("code1", T.LongType()), T.StructField("code2", T.LongType())])), "passages")
     window = ["code1", "code2"]
     cut = settled.where("code1 is not null")
     first = (cut.groupBy(*window).agg(F.min(F.struct(F.col("__id").alias("id"))).alias("first"),
@@ -90,8 +90,9 @@ def _runs(words: list[bytes], size: int, minimiser: int) -> tuple[np.ndarray, np
     windows = len(words) - size + 1
     within = size - minimiser + 1
     place = np.lib.stride_tricks.sliding_window_view(codes, within).argmin(axis=1) + np.arange(windows)
-    starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    return starts, np.r_[starts[1:], windows], codes[place[starts]].view(np.int64)
+    found = codes[place].view(np.int64)
+    starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+    return starts, np.r_[starts[1:], windows], found[starts]
 
 
 def _minimisers(batches: Iterator[pa.RecordBatch], size: int,
@@ -145,14 +146,16 @@ def _first_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
 
 def _windows(table: pa.Table, size: int) -> tuple[np.ndarray, ...]:
     """Row, first word and two codes of every window in packed strings."""
-    rows, starts, one, two = [], [], [], []
-    for row, (start, words) in enumerate(zip(table["start"].to_pylist(), table["words"].to_pylist())):
-        codes = word_codes(words.split())
-        one.append(window_codes(codes, size))
-        two.append(window_codes(codes, size, 1))
-        rows.append(np.full(len(one[-1]), row))
-        starts.append(start + np.arange(len(one[-1])))
-    return tuple(np.concatenate(x) for x in (rows, starts, one, two))
+    strings = table["words"].to_pylist()
+    codes = word_codes(b" ".join(strings).split())
+    counts = np.array([words.count(b" ") + 1 for words in strings])
+    firsts = np.cumsum(counts) - counts
+    # Windows over all strings end to end; those that run into the next string are left out.
+    rows = np.repeat(np.arange(len(strings)), counts - size + 1)
+    within = np.arange(len(rows)) - np.repeat(np.cumsum(counts - size + 1) - (counts - size + 1), counts - size + 1)
+    at = firsts[rows] + within
+    starts = table["start"].to_numpy()[rows] + within
+    return rows, starts, window_codes(codes, size)[at], window_codes(codes, size, 1)[at]
 
 
 def _coded_windows(table: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
