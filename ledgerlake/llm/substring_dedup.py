@@ -125,7 +125,7 @@ def _pack(batches: Iterator[pa.RecordBatch], size: int, minimiser: int) -> Itera
 
 
 def _first_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Spans repeated within whole buckets; single coded windows of cut buckets."""
+    """Spans that an earlier document has; for cut buckets, also coded single windows."""
     held, at_border = [], True
     for batch in batches:
         table = pa.Table.from_batches([*held, batch])
@@ -133,7 +133,7 @@ def _first_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
         last = int(np.searchsorted(bucket, bucket[-1]))
         first = int(np.searchsorted(bucket, bucket[0], "right")) if at_border else 0
         if at_border:                       # this bucket may have begun in the partition before
-            yield from _coded_windows(table.slice(0, first), size)
+            yield from _cut_bucket(table.slice(0, first), size)
         if first < last:
             yield from _late_spans(table.slice(first, last - first), size)
         if at_border and first == len(table):
@@ -141,7 +141,7 @@ def _first_documents(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[p
         else:
             held, at_border = table.slice(last).to_batches(), False
     for batch in held:
-        yield from _coded_windows(pa.Table.from_batches([batch]), size)
+        yield from _cut_bucket(pa.Table.from_batches([batch]), size)
 
 
 def _windows(table: pa.Table, size: int) -> tuple[np.ndarray, ...]:
@@ -158,14 +158,17 @@ def _windows(table: pa.Table, size: int) -> tuple[np.ndarray, ...]:
     return rows, starts, window_codes(codes, size)[at], window_codes(codes, size, 1)[at]
 
 
-def _coded_windows(table: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
+def _cut_bucket(table: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
+    """Part of a bucket that other partitions may hold more of."""
     for part in table.to_batches(max_chunksize=5000):
-        part = pa.Table.from_batches([part])
-        rows, starts, one, two = _windows(part, size)
-        yield from _spans(part, rows, starts, starts + size, one.view(np.int64), two.view(np.int64))
+        yield from _late_spans(pa.Table.from_batches([part]), size, is_cut=True)
 
 
-def _late_spans(table: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
+def _late_spans(table: pa.Table, size: int, is_cut: bool = False) -> Iterator[pa.RecordBatch]:
+    """Spans of windows that an earlier document in ``table`` has.
+
+    With ``is_cut``, the windows of each first document come out with their codes, to be
+    compared with those of other partitions."""
     rows, starts, one, two = _windows(table, size)
     # Rows come by minimiser, then document, so the first of equal windows is the earliest.
     order = np.lexsort((rows, two, one))
@@ -173,8 +176,12 @@ def _late_spans(table: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
     new = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])]
     first = rows[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     ids = table["__id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-    late = order[ids[first] != ids[rows[order]]]
-    late.sort()
+    is_late = ids[first] != ids[rows[order]]
+    if is_cut:
+        own = order[~is_late]
+        yield from _spans(table, rows[own], starts[own], starts[own] + size,
+                          one[~is_late].view(np.int64), two[~is_late].view(np.int64))
+    late = np.sort(order[is_late])
     rows, starts = rows[late], starts[late]
     begin = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]) | (starts[1:] != starts[:-1] + 1)][:len(rows)])
     end = np.r_[begin[1:], len(rows)][:len(begin)] - 1
