@@ -16,14 +16,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # '0x' followed by one or more hex digits of either case.
-HEX_PATTERN = r"^0x[0-9a-fA-F]+$"
+HEX_PATTERN = r"^0x[0-9a-fA-F]+\z"
 # Valid hex with at most 15 / 16 / 32 significant digits (60 / 64 / 128 bits).
-HEX60_PATTERN = r"^0x0*[0-9a-fA-F]{1,15}$"
-HEX64_PATTERN = r"^0x0*[0-9a-fA-F]{1,16}$"
-HEX128_PATTERN = r"^0x0*[0-9a-fA-F]{1,32}$"
+HEX60_PATTERN = r"^0x0*[0-9a-fA-F]{1,15}\z"
+HEX64_PATTERN = r"^0x0*[0-9a-fA-F]{1,16}\z"
+HEX128_PATTERN = r"^0x0*[0-9a-fA-F]{1,32}\z"
 
-# Latest block time accepted as epoch seconds (9999-12-31 23:59:59 UTC).
-MAX_EPOCH_SECONDS = 253402300799
+# Latest epoch second that a timestamp in microseconds can hold.
+MAX_EPOCH_SECONDS = 2**63 // 10**6 - 1
 
 # 2^64, the weight of the high 64-bit limb.
 TWO_POW_64 = Decimal(2**64)
@@ -62,7 +62,7 @@ def _wide_hex_to_decimal(c: Column) -> Column:
 
 
 def hex_to_epoch_seconds(c: Column) -> Column:
-    """Hex epoch seconds to bigint, null when invalid or past year 9999."""
+    """Hex epoch seconds to bigint, null when invalid or beyond a timestamp."""
     v = hex_to_long(c)
     return F.when(v <= MAX_EPOCH_SECONDS, v)
 

@@ -1,8 +1,6 @@
 """Transfer messages: encode decoded rows, validate and convert message values.
 
-Validation stays in the JVM.  ``try_parse_json`` rejects single quotes, NaN
-and leading zeros but stops at the end of the first value; wrapping the value
-in brackets and requiring a one-element array rejects trailing text as well.
+Validation stays in the JVM and accepts exactly one strict JSON object.
 ``json_object_keys`` tells a missing key from a null one, which ``from_json``
 cannot.  Fields are read as text so that a 38-digit amount is never rounded.
 """
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.timeutil import iso_to_timestamp
 from ledgerlake.functions.hexcodec import MAX_EPOCH_SECONDS
+from ledgerlake.functions.jsontext import strict_json
 
 # The nine keys every message value must hold.
 REQUIRED_KEYS = [
@@ -27,20 +26,13 @@ _STRING_FIELDS = ["event_id", "tx_hash", "from_address", "to_address"]
 DEFAULT_INGESTED_AT = "2025-03-16T00:00:00"
 
 
-def strict_json(value: Column) -> Column:
-    """True when ``value`` is exactly one strict JSON value (nothing after it):
-    wrapped in brackets it must parse strictly as a one-element array."""
-    wrapped = F.concat(F.lit("["), value, F.lit("]"))
-    return F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
-
-
 def with_message_reason(messages: DataFrame) -> DataFrame:
     """Add ``reason`` (null when the value is a valid object with all keys;
     else invalid_json, not_object or missing_key) and ``fields``, the nine
     required fields as text."""
     keys = F.json_object_keys(F.col("value"))
     required = F.array(*[F.lit(k) for k in REQUIRED_KEYS])
-    reason = (F.when(~F.coalesce(strict_json(F.col("value")), F.lit(False)), "invalid_json")
+    reason = (F.when(~strict_json(F.col("value")), "invalid_json")
               .when(keys.isNull(), "not_object")
               .when(F.size(F.array_except(required, keys)) > 0, "missing_key"))
     return messages.withColumn("reason", reason).withColumn(
@@ -54,7 +46,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def _digits(c: Column) -> Column:
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"^[0-9]+\z")
 
 
 def conversion_columns(f: Column) -> tuple[Column, list[Column]]:

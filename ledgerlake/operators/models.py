@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import size_bucket, token_amount
@@ -14,6 +14,10 @@ STAGED_COLUMNS = [
 ]
 
 
+def _ascii_lower(column: str) -> Column:
+    return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def stg_transfers(raw: DataFrame) -> DataFrame:
     """Narrow integer types, lower-case both addresses, exact decimal amount.
 
@@ -23,8 +27,8 @@ def stg_transfers(raw: DataFrame) -> DataFrame:
         "log_index": F.col("log_index").cast("int"),
         "block_number": F.col("block_number").cast("bigint"),
         "block_timestamp": F.col("block_timestamp"),
-        "from_address": F.lower("from_address"),
-        "to_address": F.lower("to_address"),
+        "from_address": _ascii_lower("from_address"),
+        "to_address": _ascii_lower("to_address"),
         "amount_raw": F.col("amount_raw").cast("decimal(38,0)"),
         "ingested_at": F.col("ingested_at"),
     }

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import backfill, decode
-from ledgerlake.session import use_utc
+from ledgerlake.session import new_work_dir, use_utc
+from ledgerlake.sinks import landing
 from ledgerlake.sources import rpc, tables
 
 
@@ -34,9 +35,13 @@ def rpc_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill ranges given up after their attempts, with the last error."""
+    """Backfill ranges given up after their attempts, with the last error, as
+    appended to a failed-ranges table."""
     use_utc(spark)
-    return rpc.failed_ranges(tables.fetch_ranges(spark, tables_dir))
+    path = new_work_dir(spark, "failed_ranges")
+    failed = rpc.failed_ranges(tables.fetch_ranges(spark, tables_dir))
+    landing.write_failed_ranges(failed, path, "run")
+    return spark.read.schema(failed.schema).parquet(path).select(failed.columns)
 
 
 def _backfill_plan(spark: SparkSession, tables_dir: str, ingested_at=None) -> backfill.BackfillPlan:

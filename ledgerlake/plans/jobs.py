@@ -175,8 +175,10 @@ def union_feeds(spark: SparkSession, tables_dir: str, run_at: datetime | None =
     live = live_rows.select(*schemas.RAW_COLUMNS).withColumn("feed", F.lit("live"))
     rpc_rows = fetching.rpc_backfill_rows(spark, tables_dir, _ts_literal(run_at)) \
         .withColumn("feed", F.lit("rpc_backfill"))
-    items = indexer.indexer_page_scan(tables.indexer_pages(spark, tables_dir))
-    idx_rows, _ = backfill.indexer_rows(items, _ts_literal(run_at))
+    pages = tables.indexer_pages(spark, tables_dir)
+    if not indexer.pages_read(indexer.parsed_pages(pages)).where("page_error").isEmpty():
+        pages = pages.where("false")        # an aborted crawl lands nothing; the other feeds do
+    idx_rows, _ = backfill.indexer_rows(indexer.indexer_page_scan(pages), _ts_literal(run_at))
     idx = idx_rows.select(*schemas.RAW_COLUMNS).withColumn("feed", F.lit("indexer"))
     return live.unionByName(rpc_rows).unionByName(idx)
 

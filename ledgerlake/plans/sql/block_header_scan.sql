@@ -7,6 +7,6 @@ WITH h AS (
   WHERE regexp_matches(number, '^0x[0-9a-fA-F]+$') AND length(ltrim(substr(number, 3), '0')) <= 16
 )
 SELECT block_number,
-       make_timestamp(min(CASE WHEN seconds <= 253402300799 THEN seconds END) * 1000000) AS block_timestamp,
-       min(CASE WHEN seconds <= 253402300799 THEN seconds END) IS NOT NULL AS complete
+       make_timestamp(min(CASE WHEN seconds <= 9223372036853 THEN seconds END) * 1000000) AS block_timestamp,
+       min(CASE WHEN seconds <= 9223372036853 THEN seconds END) IS NOT NULL AS complete
 FROM h WHERE block_number IS NOT NULL GROUP BY block_number

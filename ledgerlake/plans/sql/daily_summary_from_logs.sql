@@ -12,7 +12,7 @@ WITH contract AS (
   GROUP BY 1
 ), filled AS (
   SELECT l.* REPLACE (
-           CASE WHEN (l.blockTimestamp IS NULL OR l.blockTimestamp = '') AND h.seconds IS NOT NULL AND h.seconds <= 253402300799
+           CASE WHEN (l.blockTimestamp IS NULL OR l.blockTimestamp = '') AND h.seconds IS NOT NULL AND h.seconds <= 9223372036853
                 THEN '0x' || lower(printf('%x', h.seconds)) ELSE l.blockTimestamp END AS blockTimestamp)
   FROM chain_logs l LEFT JOIN h
     ON (CASE WHEN regexp_matches(l.blockNumber, '^0x[0-9a-fA-F]+$') AND length(ltrim(substr(l.blockNumber, 3), '0')) <= 16
@@ -46,7 +46,7 @@ WITH contract AS (
          CAST(amount AS DECIMAL(38,0)) AS amount_raw
   FROM nums
   WHERE log_index IS NOT NULL AND block_number IS NOT NULL
-    AND seconds IS NOT NULL AND seconds <= 253402300799
+    AND seconds IS NOT NULL AND seconds <= 9223372036853
     AND amount IS NOT NULL AND amount < CAST('100000000000000000000000000000000000000' AS UHUGEINT)
 ), canonical AS (
   SELECT * FROM (

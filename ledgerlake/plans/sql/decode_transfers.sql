@@ -30,5 +30,5 @@ SELECT sha256(transactionHash || ':' || CAST(log_index AS VARCHAR)) AS event_id,
        CAST(amount AS DECIMAL(38,0)) AS amount_raw
 FROM nums
 WHERE log_index IS NOT NULL AND block_number IS NOT NULL
-  AND seconds IS NOT NULL AND seconds <= 253402300799
+  AND seconds IS NOT NULL AND seconds <= 9223372036853
   AND amount IS NOT NULL AND amount < CAST('100000000000000000000000000000000000000' AS UHUGEINT)

@@ -13,7 +13,7 @@ WITH h AS (
   FROM chain_logs
 )
 SELECT l.range_id, l.address, l.transactionHash, l.logIndex, l.blockNumber,
-       CASE WHEN (l.blockTimestamp IS NULL OR l.blockTimestamp = '') AND h.seconds IS NOT NULL AND h.seconds <= 253402300799
+       CASE WHEN (l.blockTimestamp IS NULL OR l.blockTimestamp = '') AND h.seconds IS NOT NULL AND h.seconds <= 9223372036853
             THEN '0x' || lower(printf('%x', h.seconds)) ELSE l.blockTimestamp END AS blockTimestamp,
        l.topics, l.data, l.removed
 FROM l LEFT JOIN h ON l.bnum = h.block_number

@@ -12,7 +12,7 @@ WITH contract AS (
     AND CAST('0x' || coalesce(nullif(ltrim(substr(data, 3), '0'), ''), '0') AS UHUGEINT) < CAST('100000000000000000000000000000000000000' AS UHUGEINT)
     AND (blockTimestamp IS NULL OR (regexp_matches(blockTimestamp, '^0x[0-9a-fA-F]+$')
          AND length(ltrim(substr(blockTimestamp, 3), '0')) <= 16
-         AND try_cast('0x' || coalesce(nullif(ltrim(substr(blockTimestamp, 3), '0'), ''), '0') AS BIGINT) <= 253402300799))
+         AND try_cast('0x' || coalesce(nullif(ltrim(substr(blockTimestamp, 3), '0'), ''), '0') AS BIGINT) <= 9223372036853))
 )
 SELECT l.* FROM chain_logs l
 WHERE regexp_matches(blockNumber, '^0x[0-9a-fA-F]+$') AND length(ltrim(substr(blockNumber, 3), '0')) <= 16

@@ -24,7 +24,7 @@ WITH contract AS (
   WHERE lower(l.address) = (SELECT c FROM contract)
 ), tlf AS (
   SELECT tl.*,
-         CASE WHEN (tl.blockTimestamp IS NULL OR tl.blockTimestamp = '') AND h.seconds IS NOT NULL AND h.seconds <= 253402300799
+         CASE WHEN (tl.blockTimestamp IS NULL OR tl.blockTimestamp = '') AND h.seconds IS NOT NULL AND h.seconds <= 9223372036853
               THEN '0x' || lower(printf('%x', h.seconds)) ELSE tl.blockTimestamp END AS ts2
   FROM tl LEFT JOIN h ON tl.bnum = h.block_number
 ), hf AS (
@@ -42,7 +42,7 @@ WITH contract AS (
     AND CAST('0x' || coalesce(nullif(ltrim(substr(t.data, 3), '0'), ''), '0') AS UHUGEINT)
         < CAST('100000000000000000000000000000000000000' AS UHUGEINT)
     AND regexp_matches(t.ts2, '^0x0*[0-9a-fA-F]{1,16}$')
-    AND try_cast('0x' || coalesce(nullif(ltrim(substr(t.ts2, 3), '0'), ''), '0') AS BIGINT) <= 253402300799
+    AND try_cast('0x' || coalesce(nullif(ltrim(substr(t.ts2, 3), '0'), ''), '0') AS BIGINT) <= 9223372036853
   GROUP BY 1
 )
 SELECT r.run_id, count(*) AS ranges,

@@ -26,7 +26,7 @@ WITH m AS (
 ), ok AS (
   SELECT * FROM c
   WHERE event_id IS NOT NULL AND tx_hash IS NOT NULL AND from_address IS NOT NULL AND to_address IS NOT NULL
-    AND li IS NOT NULL AND bn IS NOT NULL AND secs IS NOT NULL AND secs <= 253402300799
+    AND li IS NOT NULL AND bn IS NOT NULL AND secs IS NOT NULL AND secs <= 9223372036853
     AND amt IS NOT NULL AND ing IS NOT NULL
 ),
 contract AS (SELECT lower(address) AS c FROM chain_logs GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
@@ -41,7 +41,7 @@ logs AS (
            OR NOT coalesce(regexp_matches(data, '^0x[0-9a-fA-F]+$'), false)
            OR (blockTimestamp IS NOT NULL AND blockTimestamp <> '' AND NOT coalesce(
                    regexp_matches(blockTimestamp, '^0x[0-9a-fA-F]+$') AND length(ltrim(substr(blockTimestamp, 3), '0')) <= 16
-                   AND try_cast('0x' || coalesce(nullif(ltrim(substr(blockTimestamp, 3), '0'), ''), '0') AS BIGINT) <= 253402300799, false))
+                   AND try_cast('0x' || coalesce(nullif(ltrim(substr(blockTimestamp, 3), '0'), ''), '0') AS BIGINT) <= 9223372036853, false))
            THEN 'bad_hex'
          WHEN blockTimestamp = '' THEN 'empty_timestamp'
          WHEN length(ltrim(substr(data, 3), '0')) > 32

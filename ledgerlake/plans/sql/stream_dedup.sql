@@ -26,7 +26,7 @@ WITH m AS (
 ), ok AS (
   SELECT * FROM c
   WHERE event_id IS NOT NULL AND tx_hash IS NOT NULL AND from_address IS NOT NULL AND to_address IS NOT NULL
-    AND li IS NOT NULL AND bn IS NOT NULL AND secs IS NOT NULL AND secs <= 253402300799
+    AND li IS NOT NULL AND bn IS NOT NULL AND secs IS NOT NULL AND secs <= 9223372036853
     AND amt IS NOT NULL AND ing IS NOT NULL
 ), w AS (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY timestamp DESC, partition DESC, "offset" DESC) AS rn FROM ok

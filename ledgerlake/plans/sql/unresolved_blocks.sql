@@ -4,7 +4,7 @@ WITH h AS (
   FROM block_headers
   WHERE regexp_matches(number, '^0x[0-9a-fA-F]+$') AND length(ltrim(substr(number, 3), '0')) <= 16
     AND regexp_matches(timestamp, '^0x[0-9a-fA-F]+$') AND length(ltrim(substr(timestamp, 3), '0')) <= 16
-    AND try_cast('0x' || coalesce(nullif(ltrim(substr(timestamp, 3), '0'), ''), '0') AS BIGINT) <= 253402300799
+    AND try_cast('0x' || coalesce(nullif(ltrim(substr(timestamp, 3), '0'), ''), '0') AS BIGINT) <= 9223372036853
 ), n AS (
   SELECT try_cast('0x' || coalesce(nullif(ltrim(substr(blockNumber, 3), '0'), ''), '0') AS BIGINT) AS block_number, range_id
   FROM chain_logs

@@ -13,8 +13,10 @@ def use_utc(spark: SparkSession) -> None:
 
     Hours and days of block time are UTC calendar units; timestamp truncation
     and date conversion are resolved against the session zone when a plan is
-    analysed, so every job sets it before building its plan.
+    analysed, so every job sets it before building its plan.  Repeated keys in
+    JSON objects are valid, as they are to most producers.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 

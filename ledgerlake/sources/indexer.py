@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.hexcodec import long_to_hex
+from ledgerlake.functions.jsontext import strict_json
 from ledgerlake.functions.timeutil import iso_to_timestamp
 from ledgerlake.operators.dedup import keep_greatest
 
@@ -36,7 +37,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     """One row per (chunk, page number): the latest fetched body, parsed."""
     latest = keep_greatest(pages, CHUNK + ["page_number"], ("fetched_at", "body"))
     page = F.from_json(F.col("body"), PAGE_SCHEMA)
-    is_object = F.json_object_keys(F.col("body")).isNotNull() & F.try_parse_json(F.col("body")).isNotNull()
+    is_object = F.json_object_keys(F.col("body")).isNotNull() & strict_json(F.col("body"))
     items = F.when(page["data"].isNotNull(), page["data"]["items"]).otherwise(page["items"])
     has_more = F.when(page["data"].isNotNull(), page["data"]["pagination"]["has_more"]).otherwise(
         page["pagination"]["has_more"])

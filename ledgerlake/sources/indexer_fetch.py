@@ -13,6 +13,7 @@ the page scan then fails the job, so nothing is landed from a failed crawl.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import sys
 
@@ -69,13 +70,12 @@ class IndexerPagesReader(DataSourceReader):
         page_size = int(o.get("page_size", "1000"))
         from_date = o["from_date"]
         headers = {"Authorization": f"Bearer {o['api_key']}"} if o.get("api_key") else None
-        max_pages = int(o.get("max_pages", "1000000"))
-        for page in range(max_pages):
+        for page in itertools.count():
             url = page_url(o["url_template"], page, from_date, chunk.start, chunk.end, page_size)
             status, body = transport.get(url, headers)
             fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             if status != 200:
-                body = json.dumps({"error": True, "error_message": f"HTTP {status}: {body[:500]}"})
+                body = json.dumps({"error": True, "error_message": f"HTTP {status}: {body}"})
             yield (chunk.start, chunk.end, page, page_size, from_date, fetched, body)
             if page_stops(body):
                 break

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.jsontext import strict_json
+
 # Attempts allowed per range before the range is given up, by feed.
 ATTEMPTS_ALLOWED = {"rpc_backfill": 3, "live": 4}
 DEFAULT_ATTEMPTS = 3
@@ -31,7 +33,7 @@ def response_outcome(status_code: Column, error: Column) -> Column:
     key), bad_result (another JSON object, e.g. a null result) or
     invalid_json (HTML or other text)."""
     keys = F.json_object_keys(error)
-    is_object = F.try_parse_json(error).isNotNull() & keys.isNotNull()
+    is_object = strict_json(error) & keys.isNotNull()
     return (F.when(status_code.isNull(), "transport")
             .when(error.isNull(), "ok")
             .when(is_object & F.array_contains(keys, "error"), "rpc_error")

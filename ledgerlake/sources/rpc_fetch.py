@@ -151,7 +151,7 @@ class RpcLogsStreamReader(DataSourceStreamReader):
         else:
             status, body = make_transport(o).post(HEAD_REQUEST)
             if status != 200:
-                raise RuntimeError(f"chain head request failed: {status} {body[:200]}")
+                raise RuntimeError(f"chain head request failed: {status} {body}")
             head = int(json.loads(body)["result"], 16) - int(o.get("confirmations", "0"))
         return {"block": max(head + 1, int(o["start_block"]))}
 

@@ -29,11 +29,11 @@ from ledgerlake.operators.dedup import ARRIVAL_ORDER, keep_greatest
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.messages import with_conversion
 from ledgerlake.schemas import RAW_COLUMNS
-from ledgerlake.session import path_exists
+from ledgerlake.session import list_dirs, path_exists
 from ledgerlake.sinks import landing
 
-# Leading hex digits of the id used as bucket: 1 gives 16 buckets; use 4 or 5
-# when the table holds terabytes of ids.
+# Leading hex digits of the id used as bucket: 1 gives 16 buckets; start
+# a table that will hold terabytes of ids with 4 or 5.
 DEFAULT_PREFIX_CHARS = 1
 
 
@@ -41,12 +41,21 @@ def key_prefix(event_id, chars: int = DEFAULT_PREFIX_CHARS):
     return F.substring(event_id, 1, chars)
 
 
+def check_prefix(spark: SparkSession, table: str, chars: int) -> None:
+    """Refuse a prefix length other than the one the table was written with:
+    its ids would be looked up in buckets that do not exist."""
+    stored = {len(name.partition("=")[2]) for name in list_dirs(spark, table) if name.startswith("key_prefix=")}
+    if stored - {chars}:
+        raise ValueError(f"{table} has buckets of {sorted(stored)} characters, not {chars}")
+
+
 def write_canonical(rows: DataFrame, table: str, ingest_id: str, chars: int = DEFAULT_PREFIX_CHARS) -> None:
     """Write rows to the canonical table as batch ``ingest_id``.
 
-    Rows are range-partitioned by id first, so each task holds a contiguous
+    The table keeps the prefix length of its first batch.  Rows are range-partitioned by id first, so each task holds a contiguous
     id range: it writes into one or two buckets, files stay few and each
     file is sorted by id."""
+    check_prefix(rows.sparkSession, table, chars)
     landed = landing.landing_rows(rows, ingest_id).withColumn("key_prefix", key_prefix(F.col("event_id"), chars))
     landing.write_batch_partitions(landed.repartitionByRange("event_id"), table,
                                    ["key_prefix", "ingest_id"], ["event_id"])
@@ -61,6 +70,7 @@ def new_events(spark: SparkSession, rows: DataFrame, table: str, ingest_id: str,
     """Rows of ``rows`` (one per event) whose id is not stored in ``table``."""
     if not path_exists(spark, table):
         return rows
+    check_prefix(spark, table, chars)
     ids = rows.select("event_id")
     touched = [r[0] for r in ids.select(key_prefix(F.col("event_id"), chars)).distinct().collect()]
     stored = (spark.read.schema("event_id string, key_prefix string, ingest_id string").parquet(table)

@@ -21,7 +21,7 @@ from ledgerlake.functions import hexcodec
 from ledgerlake.operators import blocks, decode, messages
 from ledgerlake.sinks import landing, publish
 from ledgerlake.sinks.landing import write_batch_partitions
-from ledgerlake.sources import rpc_fetch
+from ledgerlake.sources import rpc, rpc_fetch
 
 
 @dataclass
@@ -34,15 +34,24 @@ class ProducerTables:
 
 def process_fetch_batch(spark: SparkSession, fetched: DataFrame, batch_id: str, out: ProducerTables,
                         fetch_options: dict, contract: str) -> int:
-    """Handle one micro-batch of fetched rows; returns messages published."""
+    """Handle one micro-batch of fetched rows; returns messages published.
+
+    Raises before publishing when a range failed all its attempts or a needed
+    block has no header: offsets stay, and a restart fetches the range again."""
     fetched = fetched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         attempts, logs = rpc_fetch.split_fetch(fetched)
         write_batch_partitions(attempts.withColumn("ingest_id", F.lit(batch_id)), out.attempts, ["ingest_id"])
+        lost = rpc.range_outcomes(attempts, ["live"]).where("not ok").first()
+        if lost is not None:
+            raise RuntimeError(f"blocks {lost.start_block} to {lost.end_block} failed: {lost.error}")
         needing = logs.where(blocks.needs_block_time(F.col("blockTimestamp"))).select(
             hexcodec.hex_to_long(F.col("blockNumber")).alias("block_number")).where("block_number is not null")
         headers = blocks.block_header_scan(rpc_fetch.fetch_block_headers(needing, fetch_options))
         filled = blocks.fill_block_timestamps(logs, headers)
+        untimed = filled.where(blocks.needs_block_time(F.col("blockTimestamp"))).first()
+        if untimed is not None:
+            raise RuntimeError(f"block {untimed.blockNumber} has no header")
         timed = filled.where(~blocks.needs_block_time(F.col("blockTimestamp")))
         rejects = decode.rejected_logs(filled, contract=contract)
         landing.write_rejects(rejects, out.rejects, batch_id)

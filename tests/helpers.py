@@ -5,8 +5,8 @@ from ledgerlake import schemas
 TRANSFER = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
 # Addresses, hashes and amounts below are made up for the tests.
 CONTRACT = "0x00000000000000000000000000000000C0FfEe01"
-SENDER = "0xabcdef1234567890abcdef1234567890abcdef12"
-RECEIVER = "0xfedcba0987654321fedcba0987654321fedcba09"
+SENDER = "0x5e0d3a5e0d3a5e0d3a5e0d3a5e0d3a5e0d3a5e0d"
+RECEIVER = "0x7ec1e77ec1e77ec1e77ec1e77ec1e77ec1e77ec1"
 
 
 def pad_topic(address: str) -> str:
@@ -17,7 +17,7 @@ def amount_hex(n: int) -> str:
     return "0x" + format(n, "x").rjust(64, "0")
 
 
-def log_row(range_id=1, tx="0xdeadbeef", log_index="0x1", block="0x1312d00", ts="0x6640a1b0",
+def log_row(range_id=1, tx="0x70ad", log_index="0xe", block="0x1991fb9", ts="0x67c40b72",
             topics=None, data=None, address=CONTRACT, removed=False):
     if topics is None:
         topics = [TRANSFER, pad_topic(SENDER), pad_topic(RECEIVER)]

@@ -18,13 +18,13 @@ def _decode(spark, rows):
 
 def test_known_vector_decodes(spark):
     [r] = _decode(spark, [log_row()])
-    assert r.tx_hash == "0xdeadbeef"
-    assert r.log_index == 1
-    assert r.block_number == 20000000
-    assert r.block_timestamp == dt.datetime(2024, 5, 12, 11, 2, 8)
+    assert r.tx_hash == "0x70ad"
+    assert r.log_index == 14
+    assert r.block_number == 26812345
+    assert r.block_timestamp == dt.datetime(2025, 3, 2, 7, 40, 34)
     assert r.from_address == SENDER and r.to_address == RECEIVER
     assert r.amount_raw == Decimal(1000000)
-    assert r.event_id == "038dda1b5700edc44c63e1f2b52f7411145f9489d4191aa785f76060c2b5965d"
+    assert r.event_id == "769b556f0c912326c9332a13e041fef5932c3647065f16a5bec6d38159c707e0"
 
 
 def test_foreign_topic_is_skipped_not_rejected(spark):
