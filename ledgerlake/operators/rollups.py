@@ -74,19 +74,27 @@ def replay_inflation_daily(raw: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- partials
 
-def partial_rollup(rows: DataFrame, grain: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def partial_rollup(rows: DataFrame, grain: str, lg_k: int = SKETCH_LG_K, exact: bool = False) -> DataFrame:
     """Mergeable partial aggregates of landed rows per ``grain`` ('hour'/'day').
 
-    Each partial holds the exact count and raw volume, the exact distinct
-    senders within the partial, and an HLL sketch of those senders.
+    Each partial holds the exact count and raw volume, an HLL sketch of the
+    senders and its estimate of their number, or with ``exact`` the exact number.
+    That is counted apart: beside a distinct count, Spark would build and shuffle
+    one sketch per sender.
     """
     bucket = hour_of(F.col("block_timestamp")) if grain == "hour" else day_of(F.col("block_timestamp"))
-    return rows.groupBy(bucket.alias(grain)).agg(
+    sketch = F.hll_sketch_agg("from_address", lg_k)
+    partial = rows.groupBy(bucket.alias(grain)).agg(
         F.count(F.lit(1)).alias("transfer_count"),
         F.sum("amount_raw").alias("volume_raw"),
-        F.countDistinct("from_address").alias("unique_senders"),
-        F.hll_sketch_agg("from_address", lg_k).alias("senders_sketch"),
+        F.hll_sketch_estimate(sketch).alias("unique_senders"),
+        sketch.alias("senders_sketch"),
     )
+    if not exact:
+        return partial
+    counted = rows.groupBy(bucket.alias("_bucket")).agg(F.countDistinct("from_address").alias("_senders"))
+    return partial.join(counted, partial[grain].eqNullSafe(counted["_bucket"])).withColumn(
+        "unique_senders", F.col("_senders")).drop("_bucket", "_senders")
 
 
 def merge_partials(partials: DataFrame, grain: str) -> DataFrame:

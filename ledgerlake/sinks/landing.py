@@ -73,7 +73,7 @@ def write_partials(rows: DataFrame, rollup_root: str, ingest_id: str) -> None:
     """Write hourly and daily partial aggregates of ``rows`` for one batch."""
     def write(grain):
         partial = rollups.partial_rollup(rows, grain).withColumn("ingest_id", F.lit(ingest_id))
-        write_batch_partitions(partial.coalesce(1), f"{rollup_root}/{grain}", ["ingest_id"])
+        write_batch_partitions(partial, f"{rollup_root}/{grain}", ["ingest_id"])
 
     run_concurrently(lambda: write("hour"), lambda: write("day"))
 

@@ -1,5 +1,6 @@
 """Streaming ingest: resume from checkpoint, replays, late rows, reruns."""
 
+import pytest
 import datetime as dt
 import json
 from decimal import Decimal
@@ -123,3 +124,21 @@ def test_partials_merge_across_batches_and_keep_late_rows(spark):
     landed = landing.read_landing(spark, t.landing)
     once = {r.hour: (r.transfer_count, int(r.volume_raw)) for r in rollups.raw_hourly_rollup(landed).collect()}
     assert once == {h: v[:2] for h, v in hourly.items()}
+
+
+def test_canonical_table_keeps_its_prefix_length(spark, tmp_path):
+    from ledgerlake.streaming import canonical
+
+    table = f"file://{tmp_path}/canonical"
+    spark.createDataFrame([("a1", "a")], "event_id string, key_prefix string").write.partitionBy("key_prefix").parquet(table)
+    canonical.check_prefix(spark, table, 1)
+    with pytest.raises(ValueError):
+        canonical.check_prefix(spark, table, 4)
+
+
+def test_batch_partials_sketch_without_grouping_by_sender(spark):
+    from ledgerlake.operators import rollups
+
+    rows = spark.createDataFrame([], "block_timestamp timestamp, amount_raw decimal(38,0), from_address string")
+    plan = rollups.partial_rollup(rows, "hour")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "distinct" not in plan.lower()
