@@ -12,7 +12,7 @@
    shared shingles are frequent, and their low TF-IDF would hide the likeness.
 4. Linked texts form classes by connected components.
 
-Exact copies count once from step 2 on.  Buckets are ranges of (bucket, text),
+Exact copies count once from step 2 on.  Buckets are ranges of (bucket, turn),
 so a group of any size spreads over tasks; leaders of buckets that a partition
 border cuts meet in a second, small pass.
 """
@@ -39,9 +39,9 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``text_id``, ``is_first``.
 
     ``class_id`` is the smallest ``doc_id`` of the class, ``text_id`` a digest of the
-    text, ``is_first`` marks the document that gives the class its id.  Case of A-Z and the kind of white space do not matter for likeness.  Texts
-    without words are alike only when equal; null text is empty.  Texts with fewer
-    than ``words`` words are one shingle.  Null ids are kept; a class of null ids
+    text, ``is_first`` marks the document that gives the class its id.  Case of A-Z and the
+    kind of white space do not matter for likeness.  Texts without words are alike only
+    when equal; null text is empty.  Texts with fewer than ``words`` words are one shingle.  Null ids are kept; a class of null ids
     only has a null ``class_id``."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -56,15 +56,20 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
                .agg(F.collect_set("bucket").alias("buckets")))
     one_each = signed.groupBy("text_id").agg(F.min("doc_id").alias("__id"))
     wanted = buckets.join(one_each, "text_id").withColumnRenamed("text_id", "__text_id")
+    # Texts take turns in an order of each bucket's own, so that a link which the leaders of one
+    # bucket hide is found in another.
+    turn = F.xxhash64("bucket", "text_id")
     members = (texts.join(wanted, (texts["text_id"] == F.col("__text_id")) & texts["doc_id"].eqNullSafe(F.col("__id")))
                .select("text_id", "buckets", "text")
                .mapInArrow(lambda batches: _shingle_sets(batches, words),
                            "text_id binary, buckets array<bigint>, shingles binary")
-               .select(F.explode("buckets").alias("bucket"), "text_id", "shingles"))
+               .select(F.explode("buckets").alias("bucket"), "text_id", "shingles")
+               .withColumn("turn", turn))
     schema = "a binary, b binary, bucket bigint, shingles binary"
-    first = written(by_range(members, "bucket", "text_id").mapInArrow(lambda batches: _links(batches, similarity, True), schema), "links")
+    first = written(by_range(members, "bucket", "turn").mapInArrow(
+        lambda batches: _links(batches, similarity, True), schema), "links")
     leaders = first.where("b is null").select("bucket", F.col("a").alias("text_id"), "shingles")
-    second = (leaders.repartition("bucket").sortWithinPartitions("bucket", "text_id")
+    second = (leaders.repartition("bucket").sortWithinPartitions("bucket", turn)
               .mapInArrow(lambda batches: _links(batches, similarity, False), schema))
     links = first.where("b is not null").select("a", "b").unionByName(second.select("a", "b"))
     groups = connected_components(links)
