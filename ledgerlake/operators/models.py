@@ -69,3 +69,30 @@ def fct_transfers(raw: DataFrame, dedupe: bool = True, columns=None) -> DataFram
     else:
         base = raw if columns is None else raw.select(*dict.fromkeys(["event_id", "amount_raw", *columns]))
     return enriched_transfers(base).where(F.col("amount_raw") != 0)
+
+
+def address_dimension(facts: DataFrame) -> DataFrame:
+    """One row per address of the fact mart: activity span, what it sent and
+    received, and the number of other addresses it dealt with.
+
+    Transfers are summed per pair of addresses first, so a hot address reaches
+    the second aggregation as one row per counterparty, and counterparties
+    need no distinct count."""
+    none = F.lit(0).cast("decimal(38,6)")
+
+    def side(address: str, other: str, sent: int) -> Column:
+        amount = F.col("amount_token")
+        return F.struct(F.col(address).alias("address"), F.col(other).alias("other"),
+                        F.lit(sent).alias("sent"), F.lit(1 - sent).alias("received"),
+                        (amount if sent else none).alias("volume_sent"),
+                        (none if sent else amount).alias("volume_received"))
+
+    sides = facts.select("block_timestamp", F.inline(F.array(
+        side("from_address", "to_address", 1), side("to_address", "from_address", 0)))).where(F.col("address").isNotNull())
+    totals = [F.sum(c).cast(t).alias(c) for c, t in (
+        ("sent", "bigint"), ("received", "bigint"), ("volume_sent", "decimal(38,6)"), ("volume_received", "decimal(38,6)"))]
+    pairs = sides.groupBy("address", "other").agg(
+        F.min("block_timestamp").alias("first_seen"), F.max("block_timestamp").alias("last_seen"), *totals)
+    return pairs.groupBy("address").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), *totals,
+        F.count_if(F.col("other") != F.col("address")).alias("counterparties"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import backfill, decode
 from ledgerlake.session import new_work_dir, use_utc
 from ledgerlake.sinks import landing
-from ledgerlake.sources import rpc, tables
+from ledgerlake.sources import ranges, rpc, tables
 
 
 def run_time_literal() -> F.Column:
@@ -75,3 +75,15 @@ def range_retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("error").isNull()).alias("succeeded"),
     ).withColumn("success_share", F.col("succeeded") / F.col("attempts"))
+
+
+def live_range_gaps(spark: SparkSession, tables_dir: str, back: int = 7200) -> DataFrame:
+    """Block intervals of the refresh window that no successful live attempt
+    covered, to re-fetch them in the next run.  Without a chain head there is
+    no window and no gap."""
+    use_utc(spark)
+    attempts = tables.fetch_ranges(spark, tables_dir)
+    head = ranges.chain_head_value(tables.chain_logs(spark, tables_dir))
+    if head is None:
+        return attempts.select("start_block", "end_block").where("false")
+    return ranges.uncovered_ranges(attempts, max(0, head - back), head)

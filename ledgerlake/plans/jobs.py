@@ -183,6 +183,19 @@ def union_feeds(spark: SparkSession, tables_dir: str, run_at: datetime | None =
     return live.unionByName(rpc_rows).unionByName(idx)
 
 
+def feed_reconciliation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many events the recorded feeds hold, how many the landing
+    table holds, and how many are on one side only.  An event's day is that of
+    its greatest block time on either side."""
+    sides = [rows.select("event_id", "block_timestamp", F.lit(fed).alias("fed"))
+             for rows, fed in ((union_feeds(spark, tables_dir), True), (tables.raw_transfers(spark, tables_dir), False))]
+    events = (sides[0].unionByName(sides[1]).where(F.col("event_id").isNotNull()).groupBy("event_id")
+              .agg(F.max("block_timestamp").alias("at"), F.bool_or("fed").alias("fed"), F.bool_or(~F.col("fed")).alias("landed")))
+    return events.groupBy(F.to_date("at").alias("day")).agg(
+        F.count_if("fed").alias("source_events"), F.count_if("landed").alias("target_events"),
+        F.count_if(~F.col("landed")).alias("missing"), F.count_if(~F.col("fed")).alias("unsourced"))
+
+
 # ---------------------------------------------------------------- refreshes
 
 def hourly_refresh(spark: SparkSession, tables_dir: str, work: str | None = None,

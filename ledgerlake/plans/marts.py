@@ -75,3 +75,9 @@ def hourly_unique_senders_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 def replay_inflation_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.replay_inflation_daily(_raw(spark, tables_dir))
+
+
+def dim_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address dimension: activity span, sent and received totals, counterparties."""
+    return models.address_dimension(models.fct_transfers(
+        _raw(spark, tables_dir), columns=("block_timestamp", "from_address", "to_address")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import decode, messages, models, reports, rollups
 from ledgerlake.plans import decoding, fetching, indexer, jobs, marts, streams
-from ledgerlake.sources import tables
+from ledgerlake.sources import ranges, tables
 
 
 def _within(estimate, exact):
@@ -167,3 +167,31 @@ def test_repeating_a_refresh_run_changes_nothing(spark, sf001):
     jobs.hourly_refresh(spark, sf001, work=work, run_at=run_at)
     assert snapshot() == first
     assert len(first[0]) == len(first[1]) > 0
+
+
+def test_feeds_reconcile_with_the_landing_table(spark, sf0001):
+    newest = {}
+    sides = []
+    for rows in (jobs.union_feeds(spark, sf0001), tables.raw_transfers(spark, sf0001)):
+        found = rows.select("event_id", "block_timestamp").collect()
+        sides.append({r.event_id for r in found})
+        for r in found:
+            newest[r.event_id] = max(newest.get(r.event_id, r.block_timestamp), r.block_timestamp)
+    fed, landed = sides
+    expected = {}
+    for event, at in newest.items():
+        day = expected.setdefault(at.date(), [0, 0, 0, 0])
+        for i, holds in enumerate((event in fed, event in landed, event not in landed, event not in fed)):
+            day[i] += holds
+    got = {r.day: [r.source_events, r.target_events, r.missing, r.unsourced]
+           for r in jobs.feed_reconciliation_daily(spark, sf0001).collect()}
+    assert got == expected
+
+
+def test_uncovered_ranges(spark):
+    rows = [("live", 0, 9, None), ("live", 5, 19, None), ("live", 30, 100, None), ("live", 20, 25, "failed"),
+            ("rpc_backfill", 20, 29, None), ("live", 28, 21, None)]
+    attempts = spark.createDataFrame(rows, "feed string, start_block long, end_block long, error string")
+    gaps = lambda first, last, df=attempts: sorted(map(tuple, ranges.uncovered_ranges(df, first, last).collect()))
+    assert gaps(0, 100) == [(20, 29)] and gaps(22, 25) == [(22, 25)] and gaps(40, 50) == []
+    assert gaps(15, 110) == [(20, 29), (101, 110)] and gaps(3, 7, attempts.where("false")) == [(3, 7)]
