@@ -48,7 +48,8 @@ def describe(text: str) -> list[float]:
     lines = text.split("\n")
     return [np.log(visible), upper / max(1, letters), digits / visible, symbols / visible, points / n,
             bars / n, letters / n, sum(map(bytes.__eq__, words, words[1:])) / n,
-            len(set(words[:1000])) / min(n, 1000), n / len(lines), 1 - len(set(lines)) / len(lines)]
+            sum(len(set(words[i:i + 1000])) for i in range(0, n, 1000)) / n,    # comparable at any length
+            n / len(lines), 1 - len(set(lines)) / len(lines)]
 
 
 @dataclass
