@@ -121,7 +121,7 @@ def _repeats(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.Re
         hashes = np.column_stack([table["h1"].to_numpy(), table["h2"].to_numpy()])
         rows = np.column_stack([hashes, table["__key"].to_numpy(), ids.indices.to_numpy()])
         fresh = np.r_[True, (rows[1:] != rows[:-1]).any(axis=1)]
-        if last is not None and table.slice(0, 1).select(_KEYS).to_pylist() == last:
+        if not held and last is not None and table.slice(0, 1).select(_KEYS).to_pylist() == last:
             fresh &= np.cumsum(fresh) > 1       # more copies of a row already counted
         last = table.slice(len(table) - 1).select(_KEYS).to_pylist()
         table, hashes = table.filter(pa.array(fresh)), hashes[fresh]

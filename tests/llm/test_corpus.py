@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -52,6 +53,19 @@ def test_repeated_lines_go(docs, texts):
     assert first[0] == texts[0] and all(first[i] == "" for i, x in texts.items() if i and x == texts[0])
 
 
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_repeated_lines_are_counted_across_batches(size):
+    # Lines 0 to 5 occur in 1 to 6 documents; every document of line 4 comes twice.
+    rows = [{"h1": line, "h2": 0, "__id": doc, "__key": 0, "lines": [0]}
+            for line in range(6) for doc in range(line + 1) for _ in range(1 + (line == 4))]
+    whole = pa.RecordBatch.from_pylist(rows)
+    parts = [whole.slice(i, size) for i in range(0, len(rows), size)]
+    found = lambda batches: [(r["h1"], r["__id"], r["docs"]) for batch in line_dedup._repeats(iter(batches), 3)
+                             for r in batch.to_pylist()]
+    expected = [(0, 0, 1)] + [(line, doc, None if doc else 3) for line in range(2, 6) for doc in range(line + 1)]
+    assert found(parts) == found([whole]) == expected
+
+
 def test_repeated_passages_go(docs, texts):
     first = {}
     for i, x in texts.items():
