@@ -4,7 +4,10 @@
    consecutive words) and gives every shingle an inverse document frequency.
 2. Improved consistent weighted sampling draws a signature per document, in
    which two documents agree as often as their TF-IDF weighted shingles
-   overlap.  Bands of three samples put likely pairs into buckets.
+   overlap.  As many samples again are drawn by shingle counts alone, the measure
+   of step 3: frequent shingles weigh little in TF-IDF, so copies in a large
+   group may agree in few of the first.  Bands of three samples put likely pairs
+   into buckets.
 3. Within a bucket each text is compared with the bucket's leaders: the texts
    that were like no leader before them.  A pair is linked when the weighted
    Jaccard similarity of its shingles, weighted by their counts, reaches the
@@ -163,8 +166,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int,
     r = random.gamma(2, 1, (samples, 1 << _POOL_BITS)).astype(np.float32)
     log_c = np.log(random.gamma(2, 1, r.shape)).astype(np.float32)
     beta = random.random(r.shape, np.float32)
-    odd = random.integers(1, 1 << 63, samples, np.uint64) * np.uint64(2) + np.uint64(1)
-    shift, band = np.uint64(64 - _POOL_BITS), np.arange(BANDS, dtype=np.uint64)
+    odd, plain = random.integers(1, 1 << 63, (2, samples), np.uint64) * np.uint64(2) + np.uint64(1)
+    shift, band = np.uint64(64 - _POOL_BITS), np.arange(2 * BANDS, dtype=np.uint64)
 
     def sign(text: str) -> np.ndarray:
         found, counts = np.unique(_shingles(text, words), return_counts=True)
@@ -178,7 +181,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int,
             level = np.floor(log_weight / rk + bk)
             at = (log_c[k][slot] - rk * (level - bk + 1)).argmin()
             drawn[k] = found[at] + np.uint64(int(level[at]) & 0xFFFF) * odd[k]
-        rows = mix(drawn).reshape(BANDS, ROWS)
+        copies = _each_copy(found, counts)
+        least = np.array([(copies * factor).min() for factor in plain])
+        rows = mix(np.r_[drawn, least]).reshape(2 * BANDS, ROWS)
         return mix(mix(mix(rows[:, 0] + band) + rows[:, 1]) + rows[:, 2]).view(np.int64)
 
     with np.errstate(over="ignore"):
@@ -188,16 +193,19 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int,
                                              ["doc_id", "text_id", "bands"])
 
 
+def _each_copy(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A code for every copy of a shingle, so the overlap of two sets is that of the counts."""
+    copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(codes, counts) + copy.astype(np.uint64))
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Shingles as 32-bit codes; the n-th copy of a shingle has a code of its own,
-    so the overlap of two sets is that of the shingle counts."""
+    """Shingles as 32-bit codes, one for each copy."""
     for batch in batches:
         sets = []
         for text in batch["text"].to_pylist():
             codes, counts = np.unique(_shingles(text, words), return_counts=True)
-            copy = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            sets.append((mix(np.repeat(codes, counts) + copy.astype(np.uint64)) >> np.uint64(32))
-                        .astype("<u4").tobytes())
+            sets.append((_each_copy(codes, counts) >> np.uint64(32)).astype("<u4").tobytes())
         yield pa.RecordBatch.from_arrays([batch["text_id"], batch["buckets"], pa.array(sets, pa.binary())],
                                          ["text_id", "buckets", "shingles"])
 

@@ -89,6 +89,18 @@ def test_near_copies_share_a_class(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(set(got.values()))
 
 
+def test_copies_in_large_groups_share_a_band():
+    # Shingles that a third of all documents have weigh 2, a copy's own ones 7.
+    weights = np.full(1 << near_dedup.SKETCH_BITS, 7, "f4")
+    shared = [f"w{i}" for i in range(204)]
+    weights[near_dedup._shingles(" ".join(shared), 5) >> np.uint64(64 - near_dedup.SKETCH_BITS)] = 2
+    # 200 of 250 different shingles are common to each pair.
+    texts = [" ".join(shared + [f"x{i}-{k}" for k in range(25)]) for i in range(400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(400)), "text_id": [b""] * 400, "text": texts})
+    bands = [set(x) for x in next(near_dedup._signatures(iter([batch]), 5, weights))["bands"].to_pylist()]
+    assert all(a & b for a, b in zip(bands[::2], bands[1::2]))
+
+
 def test_benchmark_phrases_are_found(spark, docs, texts):
     items = [(7, " ".join(texts[61].split()[25:60])), (8, texts[3].upper()), (9, None), (10, "é")]
     words = lambda x: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
