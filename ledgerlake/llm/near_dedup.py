@@ -14,6 +14,11 @@
    threshold.  Counts alone weigh here: in a large group of near copies the
    shared shingles are frequent, and their low TF-IDF would hide the likeness.
 4. Linked texts form classes by connected components.
+5. A leader can hide a link: a text like no leader may still be like a text that
+   has one.  So where a bucket holds several classes, the texts outside its largest
+   class are compared with all its texts of other classes, and classes that
+   turn out to be linked become one.  Then no two texts that share a bucket and
+   reach the threshold are in different classes.
 
 Exact copies count once from step 2 on.  Buckets are ranges of (bucket, turn),
 so a group of any size spreads over tasks; leaders of buckets that a partition
@@ -35,6 +40,8 @@ from ledgerlake.llm.common import by_range, mix, read, window_codes, word_codes,
 
 SKETCH_BITS = 18
 BANDS, ROWS = 12, 3
+#: Texts of one bucket that one task compares with those outside the bucket's largest class.
+BLOCK_TEXTS = 2048
 _POOL_BITS = 13
 
 
@@ -53,19 +60,20 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     signed = written(texts.mapInArrow(lambda batches: _signatures(batches, words, weights.value),
                                       f"{_field(docs)}, text_id binary, bands array<bigint>"), "signatures")
     bands = signed.select("text_id", F.explode("bands").alias("bucket"))
-    shared = (bands.groupBy("bucket").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
-              .where("low < high").select("bucket"))
+    # Of buckets with the same texts, told by sums of their hashes, one is enough.
+    code = F.xxhash64("text_id")
+    shared = (bands.groupBy("bucket").agg(
+        F.min("text_id").alias("low"), F.max("text_id").alias("high"),
+        F.sum(F.shiftrightunsigned(code, 32)).alias("sum_1"), F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("sum_2"))
+        .where("low < high").groupBy("low", "high", "sum_1", "sum_2").agg(F.min("bucket").alias("bucket")).select("bucket"))
     buckets = (bands.join(shared, "bucket").groupBy("text_id")
                .agg(F.collect_set("bucket").alias("buckets")))
     one_each = signed.groupBy("text_id").agg(F.min("doc_id").alias("__id"))
-    wanted = buckets.join(one_each, "text_id").withColumnRenamed("text_id", "__text_id")
-    # Texts take turns in an order of each bucket's own, so that a link which the leaders of one
-    # bucket hide is found in another.
+    wanted = written(buckets.join(one_each, "text_id"), "buckets")
+    # Texts take turns in an order of each bucket's own, so that most links which the leaders of one
+    # bucket hide are found in another.
     turn = F.xxhash64("bucket", "text_id")
-    members = (texts.join(wanted, (texts["text_id"] == F.col("__text_id")) & texts["doc_id"].eqNullSafe(F.col("__id")))
-               .select("text_id", "buckets", "text")
-               .mapInArrow(lambda batches: _shingle_sets(batches, words),
-                           "text_id binary, buckets array<bigint>, shingles binary")
+    members = (_with_shingles(texts, wanted, words)
                .select(F.explode("buckets").alias("bucket"), "text_id", "shingles")
                .withColumn("turn", turn))
     schema = "a binary, b binary, bucket bigint, shingles binary"
@@ -74,10 +82,13 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     leaders = first.where("b is null").select("bucket", F.col("a").alias("text_id"), "shingles")
     second = (leaders.repartition("bucket").sortWithinPartitions("bucket", turn)
               .mapInArrow(lambda batches: _links(batches, similarity, False), schema))
-    links = first.where("b is not null").select("a", "b").unionByName(second.select("a", "b"))
+    links = written(first.where("b is not null").unionByName(second).select("a", "b", "bucket"), "links")
     groups = connected_components(links)
-    grouped = signed.select("doc_id", "text_id").join(groups, "text_id", "left").withColumn(
-        "group", F.coalesce("group", "text_id"))
+    hidden = _hidden_links(texts, wanted, links, groups, words, similarity)
+    joined = connected_components(hidden).select(F.col("text_id").alias("group"), F.col("group").alias("__joined"))
+    grouped = (signed.select("doc_id", "text_id").join(groups, "text_id", "left")
+               .withColumn("group", F.coalesce("group", "text_id")).join(joined, "group", "left")
+               .withColumn("group", F.coalesce("__joined", "group")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
     first_of = grouped.groupBy("group").agg(F.min(order).alias("first"))
     return grouped.join(first_of, "group").select(
@@ -131,6 +142,46 @@ def _field(docs: DataFrame) -> str:
     return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
 
 
+def _with_shingles(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``text_id``, ``buckets`` and ``shingles`` of each text in ``wanted`` (``text_id``, ``__id``: the
+    document to take it from, ``buckets``)."""
+    wanted = wanted.withColumnRenamed("text_id", "__text_id")
+    places = wanted.schema["buckets"].dataType.simpleString()
+    same = (texts["text_id"] == wanted["__text_id"]) & texts["doc_id"].eqNullSafe(wanted["__id"])
+    return (texts.join(wanted, same).select("text_id", "buckets", "text")
+            .mapInArrow(lambda batches: _shingle_sets(batches, words),
+                        f"text_id binary, buckets {places}, shingles binary"))
+
+
+def _hidden_links(texts: DataFrame, wanted: DataFrame, links: DataFrame, groups: DataFrame,
+                  words: int, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``groups`` with texts that share a bucket and are alike.
+
+    A bucket without links needs no second look: all its texts were leaders and met.
+    Of the others, each block of a bucket's texts meets all texts outside the
+    bucket's largest group, so a bucket of any size spreads over tasks."""
+    placed = (wanted.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
+              .select("text_id", "__id", "group", F.explode("buckets").alias("bucket")))
+    mixed = (placed.join(links.select("bucket").distinct(), "bucket", "left_semi")
+             .groupBy("bucket", "group").count().groupBy("bucket")
+             .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("texts"), F.count("*").alias("groups"))
+             .where("groups > 1")
+             .select("bucket", F.col("largest.group").alias("largest"),
+                     F.ceil(F.col("texts") / BLOCK_TEXTS).alias("blocks")))
+    own = F.pmod(F.xxhash64("text_id"), F.col("blocks"))
+    listed = F.col("group") != F.col("largest")
+    blocks = F.when(listed, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
+    places = F.transform(blocks, lambda block: F.struct(
+        "bucket", block.alias("block"), "group", listed.alias("listed"), (block == own).alias("asks")))
+    apart = written(placed.join(mixed, "bucket").groupBy("text_id", "__id").agg(
+        F.flatten(F.collect_list(places)).alias("buckets")), "apart")
+    order = ["bucket", "block", F.desc("listed"), "text_id"]
+    return (_with_shingles(texts, apart, words).select("text_id", "shingles", F.explode("buckets").alias("at"))
+            .select("text_id", "shingles", "at.*")
+            .repartition("bucket", "block").sortWithinPartitions(*order)
+            .mapInArrow(lambda batches: _joins(batches, similarity), "a binary, b binary"))
+
+
 def _shingles(text: str, words: int) -> np.ndarray:
     codes = word_codes(text.encode().lower().split())
     return window_codes(codes, min(words, len(codes))) if len(codes) else codes
@@ -210,6 +261,32 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
                                          ["text_id", "buckets", "shingles"])
 
 
+class _Listed:
+    """Shingle sets, listed by shingle, to find those that are like another one."""
+
+    def __init__(self, similarity: float):
+        self.similarity, self.having, self.sizes = similarity, {}, array("q")
+
+    def alike(self, own: list[int]) -> np.ndarray:
+        """Numbers of the listed sets that ``own`` is like."""
+        if not self.sizes:
+            return np.empty(0, np.int64)
+        posted = b"".join([self.having[shingle] for shingle in own if shingle in self.having])
+        common = np.bincount(np.frombuffer(posted, "<u4"), minlength=len(self.sizes))
+        return np.flatnonzero(common >= self.similarity * (len(own) + np.array(self.sizes) - common))
+
+    def add(self, own: list[int]) -> None:
+        number = len(self.sizes).to_bytes(4, "little")
+        for shingle in own:
+            self.having.setdefault(shingle, bytearray()).extend(number)
+        self.sizes.append(len(own))
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for part in (batch.slice(i, 500) for i in range(0, len(batch), 500))
+            for row in part.to_pylist())
+
+
 def _links(batches: Iterator[pa.RecordBatch], similarity: float,
            pieces: bool) -> Iterator[pa.RecordBatch]:
     """Links of each text to every leader of its bucket that it is like.
@@ -218,32 +295,53 @@ def _links(batches: Iterator[pa.RecordBatch], similarity: float,
     go on in other partitions, also come out, with ``b`` null and their shingles."""
     schema = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("bucket", pa.int64()),
                         ("shingles", pa.binary())])
-    rows = (row for batch in batches for part in (batch.slice(i, 500) for i in range(0, len(batch), 500))
-            for row in part.to_pylist())
     first, leaders = True, []
 
     def cut() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"a": a, "b": None, "bucket": bucket, "shingles": x}
-                                           for a, x in leaders], schema)
+        return pa.RecordBatch.from_pylist([{"a": a, "b": None, "bucket": own, "shingles": x}
+                                           for a, x, own in leaders], schema)
 
-    for bucket, members in groupby(rows, key=lambda row: row["bucket"]):
+    for bucket, members in groupby(_rows(batches), key=lambda row: row["bucket"]):
         if leaders and pieces and first:
             yield cut()
         first &= not leaders
-        leaders, having, sizes, found = [], {}, array("q"), []      # having: leaders by shingle
+        leaders, listed, found = [], _Listed(similarity), []
         for row in members:
             own = np.frombuffer(row["shingles"], "<u4").tolist()
-            posted = b"".join([having[shingle] for shingle in own if shingle in having])
-            common = np.bincount(np.frombuffer(posted, "<u4"), minlength=len(leaders))
-            alike = np.flatnonzero(common >= similarity * (len(own) + np.array(sizes) - common)) if leaders else []
-            found += [{"a": row["text_id"], "b": leaders[leader][0]} for leader in alike]
+            alike = listed.alike(own)
+            found += [{"a": row["text_id"], "b": leaders[leader][0], "bucket": bucket} for leader in alike]
             if not len(alike):
-                number = len(leaders).to_bytes(4, "little")
-                for shingle in own:
-                    having.setdefault(shingle, bytearray()).extend(number)
-                leaders.append((row["text_id"], row["shingles"]))
-                sizes.append(len(own))
+                listed.add(own)
+                leaders.append((row["text_id"], row["shingles"], bucket))
         if found:
             yield pa.RecordBatch.from_pylist(found, schema)
     if leaders and pieces:
         yield cut()
+
+
+def _joins(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of groups that have texts alike, one for each time that two groups become one.
+
+    Rows come by block, listed texts first.  A text that asks is compared with the
+    listed texts before it; each text asks in one block only."""
+    schema = pa.schema([("a", pa.binary()), ("b", pa.binary())])
+    for _, members in groupby(_rows(batches), key=lambda row: (row["bucket"], row["block"])):
+        listed, groups, into, found = _Listed(similarity), [], {}, []
+
+        def last(group: bytes) -> bytes:
+            while group in into:
+                group = into[group]
+            return group
+
+        for row in members:
+            own = np.frombuffer(row["shingles"], "<u4").tolist()
+            for other in listed.alike(own) if row["asks"] else ():
+                a, b = last(row["group"]), last(groups[other])
+                if a != b:
+                    into[max(a, b)] = min(a, b)
+                    found.append({"a": a, "b": b})
+            if row["listed"]:
+                listed.add(own)
+                groups.append(row["group"])
+        if found:
+            yield pa.RecordBatch.from_pylist(found, schema)

@@ -89,6 +89,28 @@ def test_near_copies_share_a_class(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(set(got.values()))
 
 
+def test_copies_with_edits_of_their_own_join_the_original(spark):
+    # Each made-up copy is like the original, but like few of the other copies.
+    pick = random.Random(3)
+    original = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 400):
+        own = original.copy()
+        for k in pick.sample(range(5, 295, 10), 5):
+            own[k] = f"x{i}"
+        rows.append((i, " ".join(own)))
+    shingles = [{tuple(x[k:k + 5]) for k in range(len(x) - 4)} for x in (text.split() for _, text in rows)]
+    assert all(len(x & shingles[0]) >= 0.8 * len(x | shingles[0]) for x in shingles)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == {0}
+
+
+def test_leaders_at_partition_borders_keep_their_bucket():
+    rows = [{"bucket": i, "text_id": bytes([i]), "shingles": bytes([i] * 4)} for i in (1, 2, 3)]
+    links = near_dedup._links(iter([pa.RecordBatch.from_pylist(rows)]), 0.8, True)
+    assert [(r["a"], r["bucket"]) for batch in links for r in batch.to_pylist()] == [(b"\1", 1), (b"\3", 3)]
+
+
 def test_copies_in_large_groups_share_a_band():
     # Shingles that a third of all documents have weigh 2, a copy's own ones 7.
     weights = np.full(1 << near_dedup.SKETCH_BITS, 7, "f4")
