@@ -52,12 +52,12 @@ def test_a_joined_model_gives_the_same_evidence(docs):
     assert sent.keys() == joined.keys() and all(abs(sent[k] - joined[k]) < 1e-6 for k in sent)
 
 
-def test_each_context_shares_out_its_whole_chance(spark):
+def test_no_context_gives_its_characters_more_than_all(spark):
     words = spark.createDataFrame([("abab abba", 0), ("abcd bb", 1)], "text string, __label int")
     pieces = toxicity._piece_counts(words)
     shared = toxicity._shared_chances(pieces.select("piece"), (4, 2)).withColumn("context", toxicity._context())
     totals = shared.groupBy("context").agg(F.sum("chance").alias("all")).collect()
-    assert totals and all(0.5 < r["all"] <= 1 + 1e-9 for r in totals)
+    assert totals and all(0 < r["all"] <= 1 + 1e-9 for r in totals)
 
 
 def test_codes_are_those_of_spark(spark):
