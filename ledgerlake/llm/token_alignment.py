@@ -25,16 +25,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.common import BROADCAST_BYTES, read, written
-from ledgerlake.llm.tokens import WordEncoder, tokenizer_path
+from ledgerlake.llm.tokens import tokenizer_path
 
 #: Characters of text that are encoded together.
 BATCH_CHARS = 4_000_000
 #: Different pairs that a task counts before it hands them on.
 MAX_PAIRS = 2_000_000
 
+#: How byte-level vocabularies split a text into words before they merge bytes.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write visible Latin-1 bytes as themselves and the others,
@@ -48,17 +52,20 @@ class Pair:
     """Both tokenizers, the bytes of their ids, and each first id's partner."""
 
     def __init__(self, first: str, second: str):
-        self._first, self._second = WordEncoder(first, keeps_spaces=True), SentencePieceProcessor(model_file=second)
-        vocabulary, byte = Tokenizer.from_file(first), _byte_of_character()
-        size = vocabulary.get_vocab_size()
-        names = [vocabulary.id_to_token(i) for i in range(size)]
-        self.first_bytes = [bytes(byte[c] for c in name) if byte.keys() >= set(name) else name.encode() for name in names]
+        self._second = SentencePieceProcessor(model_file=second)
+        tokenizer, byte = Tokenizer.from_file(first), _byte_of_character()
+        special = {i: token.content.encode() for i, token in tokenizer.get_added_tokens_decoder().items()}
+        ids = {bytes(map(byte.get, name)): i for name, i in tokenizer.get_vocab().items() if i not in special}
+        size = len(ids) + len(special)
+        data = {i: piece for piece, i in ids.items()} | special
+        self.first_bytes = [data[i] for i in range(size)]
+        # Such a vocabulary numbers its pieces in the order in which they merge.
+        self._first = Encoding("first", pat_str=_WORDS, mergeable_ranks=ids, special_tokens={})
         self.second_bytes = [self._piece_bytes(i) for i in range(self._second.get_piece_size())]
         whole = {x: i for i, x in enumerate(self.second_bytes) if not self._second.is_byte(i)}
         single = {x: i for i, x in enumerate(self.second_bytes) if self._second.is_byte(i)}
         self.partner = np.array([whole.get(x, single.get(x, -1)) for x in self.first_bytes], np.int64)
         self._sizes = [np.array(list(map(len, x)), np.int64) for x in (self.first_bytes, self.second_bytes)]
-        self._data = [np.frombuffer(b"".join(x), np.uint8) for x in (self.first_bytes, self.second_bytes)]
         # Each id's text in a digest, by what follows: its own side, or the next part.
         self._written = [f"{i}{after}".encode() for after in ",|" for i in range(size)]
         self._offset = len(self._written)
@@ -69,17 +76,12 @@ class Pair:
         return bytes([int(piece[3:5], 16)]) if self._second.is_byte(i) else piece.replace("▁", " ").encode()
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray] | None]:
-        """Ids of both sides for ``" " + text``, or None if a side has other bytes."""
+        """Ids of both sides for ``" " + text``, or None if the pieces have other bytes."""
         for text, second in zip(texts, self._second.encode(texts, num_threads=1)):
             spaced = " " + text
-            ids = np.frombuffer(self._first.encode(spaced), np.uint32).astype(np.int64), np.array(second, np.int64)
-            data = np.frombuffer(spaced.encode(), np.uint8)
-            yield ids if text and all(np.array_equal(self._bytes(side, ids[side]), data) for side in (0, 1)) else None
-
-    def _bytes(self, side: int, ids: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[side][ids]
-        starts = (self._sizes[side].cumsum() - self._sizes[side])[ids] - (sizes.cumsum() - sizes)
-        return self._data[side][np.repeat(starts, sizes) + np.arange(sizes.sum())]
+            # Byte-level tokens always give the text back; pieces may not.
+            same = text and b"".join(map(self.second_bytes.__getitem__, second)) == spaced.encode()
+            yield (self._first.encode_to_numpy(spaced).astype(np.int64), np.array(second, np.int64)) if same else None
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, int, str]:
         """First and second id of every link, the number of groups, and the groups' digest."""
