@@ -13,7 +13,7 @@ import importlib
 import inspect
 
 PLAN_MODULES = ("decoding", "marts", "reports", "checks", "messages", "fetching", "indexer",
-                "streams", "jobs")
+                "streams", "jobs", "corrections")
 
 
 def jobs() -> dict:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # ISO date-time: date, 'T' or space, time, optional fraction, optional zone.
 ISO_DATETIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?\z"
 )
 
 

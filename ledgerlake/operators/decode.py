@@ -128,7 +128,7 @@ def decode_transfers(logs: DataFrame, contract: str | Column | None = None,
 
 
 def rejected_logs(logs: DataFrame, contract: str | Column | None = None,
-                  signature: str = TRANSFER_TOPIC) -> DataFrame:
+                  signature: str = TRANSFER_TOPIC, keep: list[str] | None = None) -> DataFrame:
     """Token-contract logs that do not decode, with the reason (skips excluded).
 
     Like :func:`decode_transfers`, a single pass: each log yields a
@@ -139,7 +139,7 @@ def rejected_logs(logs: DataFrame, contract: str | Column | None = None,
         F.lit("chain_logs").alias("source"),
         F.concat(F.col("transactionHash"), F.lit(":"), F.col("logIndex")).alias("record"),
         F.col("reason"),
-        F.col("data").alias("payload"),
+        F.col("data").alias("payload"), *(keep or []),
     )
     refused = F.col("reason").isNotNull() & (F.col("reason") != SKIP)
     return kept.select(F.inline(F.when(refused, F.array(reject))))

@@ -39,10 +39,21 @@ def with_message_reason(messages: DataFrame) -> DataFrame:
         "fields", F.from_json(F.col("value"), _TEXT_SCHEMA))
 
 
+def _as_written(key: str) -> Column:
+    """A field's text, a fraction or exponent with the digits that the message has.
+
+    The JSON reader gives 1.50 as 1.5.  The digits are those of the first number behind
+    the key that has the same value; a quoted key cannot occur inside a string."""
+    text = F.col(f"fields.{key}")
+    numbers = F.regexp_extract_all("value", F.lit(rf'(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda x: x.try_cast("double") == text.try_cast("double"))
+    return F.when(text.rlike("^-?[0-9.]+(E-?[0-9]+)?\\z") & text.rlike("[.E]"), F.coalesce(F.get(same, 0), text)).otherwise(text)
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Valid message objects: partition, offset and the nine fields as text."""
     checked = with_message_reason(messages).where(F.col("reason").isNull())
-    return checked.select("partition", "offset", *[F.col(f"fields.{k}").alias(k) for k in REQUIRED_KEYS])
+    return checked.select("partition", "offset", *[_as_written(k).alias(k) for k in REQUIRED_KEYS])
 
 
 def _digits(c: Column) -> Column:
@@ -94,21 +105,23 @@ def to_raw_rows(messages: DataFrame) -> DataFrame:
     return converted.select(*REQUIRED_KEYS, "partition", "offset")
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Messages refused by validation or conversion, with the reason."""
+def rejected_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Messages refused by validation or conversion, with the reason; ``keep`` names input
+    columns to carry along."""
     converted = with_conversion(messages).where(F.col("reason").isNotNull())
     return converted.select(
         F.lit("transfer_messages").alias("source"),
         F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("record"),
-        "reason", F.col("value").alias("payload"))
+        "reason", F.col("value").alias("payload"), *(keep or []))
 
 
-def encode_messages(decoded: DataFrame, ingested_at: str | Column = DEFAULT_INGESTED_AT) -> DataFrame:
+def encode_messages(decoded: DataFrame, ingested_at: str | Column = DEFAULT_INGESTED_AT,
+                    keep: list[str] | None = None) -> DataFrame:
     """One message per decoded transfer: key = sender, value = JSON object of
     the seven decoded fields, the event id and the ingest time text.
 
     Integers (including 38-digit amounts) are written as bare JSON numbers in
-    full digits; block time is written as epoch seconds."""
+    full digits; block time is written as epoch seconds.  ``keep`` names columns to carry along."""
     if not isinstance(ingested_at, Column):
         ingested_at = F.lit(ingested_at)
     value = F.to_json(F.struct(
@@ -116,7 +129,13 @@ def encode_messages(decoded: DataFrame, ingested_at: str | Column = DEFAULT_INGE
         F.unix_seconds(F.col("block_timestamp")).alias("block_timestamp"),
         F.col("from_address"), F.col("to_address"), F.col("amount_raw"),
         ingested_at.alias("ingested_at")))
-    return decoded.select("event_id", F.col("from_address").alias("key"), value.alias("value"))
+    return decoded.select("event_id", F.col("from_address").alias("key"), value.alias("value"), *(keep or []))
+
+
+def published_transfers(topic: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The decoded fields of messages that :func:`encode_messages` wrote."""
+    _, columns = conversion_columns(F.col("fields"))
+    return topic.withColumn("fields", F.from_json("value", _TEXT_SCHEMA)).select(*(keep or []), *columns[:-1])
 
 
 def topic_partition(key: Column, partitions: int = 6) -> Column:

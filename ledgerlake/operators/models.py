@@ -57,18 +57,20 @@ def canonical_transfers(raw: DataFrame, columns=None) -> DataFrame:
     return with_token_amount(stg_transfers(latest))
 
 
-def fct_transfers(raw: DataFrame, dedupe: bool = True, columns=None) -> DataFrame:
+def fct_transfers(raw: DataFrame, dedupe: bool = True, columns=None, keep_null_amounts: bool = False) -> DataFrame:
     """The fact mart: enriched transfers without zero amounts.
 
     ``dedupe=False`` gives the mart without the canonical step, so replays
     stay in it, as a mart built straight from the landing table.  ``columns`` limits what
-    is read for callers that use only a few columns.
+    is read for callers that use only a few columns.  ``keep_null_amounts`` leaves rows
+    without an amount in, for the check that looks for them.
     """
     if dedupe:
         base = latest_transfers(raw, columns=columns).drop("amount_token")
     else:
         base = raw if columns is None else raw.select(*dict.fromkeys(["event_id", "amount_raw", *columns]))
-    return enriched_transfers(base).where(F.col("amount_raw") != 0)
+    counts = F.col("amount_raw") != 0
+    return enriched_transfers(base).where(F.coalesce(counts, F.lit(True)) if keep_null_amounts else counts)
 
 
 def address_dimension(facts: DataFrame) -> DataFrame:

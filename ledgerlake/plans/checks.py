@@ -9,9 +9,9 @@ from ledgerlake.session import use_utc
 from ledgerlake.sources import tables
 
 
-def _mart(spark: SparkSession, tables_dir: str, dedupe: bool, columns=None) -> DataFrame:
+def _mart(spark: SparkSession, tables_dir: str, dedupe: bool, columns=None, keep_null_amounts: bool = False) -> DataFrame:
     use_utc(spark)
-    return models.fct_transfers(tables.raw_transfers(spark, tables_dir), dedupe=dedupe, columns=columns)
+    return models.fct_transfers(tables.raw_transfers(spark, tables_dir), dedupe, columns, keep_null_amounts)
 
 
 def check_unique(spark: SparkSession, tables_dir: str, dedupe: bool = False,
@@ -21,7 +21,8 @@ def check_unique(spark: SparkSession, tables_dir: str, dedupe: bool = False,
 
 
 def check_not_null(spark: SparkSession, tables_dir: str, dedupe: bool = False) -> DataFrame:
-    return quality.check_not_null(_mart(spark, tables_dir, dedupe, ["tx_hash", "log_index"]))
+    """Rows of the fact mart without an id or an amount."""
+    return quality.check_not_null(_mart(spark, tables_dir, dedupe, ["tx_hash", "log_index"], keep_null_amounts=True))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str, dedupe: bool = False) -> DataFrame:

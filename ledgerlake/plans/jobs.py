@@ -27,15 +27,15 @@ class JobFailed(RuntimeError):
     """A job stopped at a failed step; nothing after that step ran."""
 
 
-def _run_time() -> datetime:
+def run_time() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def _ts_literal(t: datetime) -> Column:
+def timestamp_literal(t: datetime) -> Column:
     return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
-def _landing_view(spark: SparkSession, tables_dir: str, appended: str | None) -> DataFrame:
+def landing_view(spark: SparkSession, tables_dir: str, appended: str | None) -> DataFrame:
     """The recorded landing table plus a job's appended partitions."""
     base = tables.raw_transfers(spark, tables_dir)
     if appended is None or not path_exists(spark, appended):
@@ -80,7 +80,7 @@ def publish_messages(spark: SparkSession, tables_dir: str, work: str | None = No
     logs = tables.chain_logs(spark, tables_dir)
     timed = logs.where(F.col("blockTimestamp").isNotNull() & (F.col("blockTimestamp") != ""))
     decoded = decode.decode_transfers(timed, contract=decode.token_contract(logs))
-    encoded = messages.encode_messages(decoded, _run_time().isoformat())
+    encoded = messages.encode_messages(decoded, run_time().isoformat())
     publish.publish_messages(encoded, target=f"{work}/topic")
     return spark.read.schema("key string, value string, partition int").parquet(f"{work}/topic")
 
@@ -105,10 +105,10 @@ def rpc_backfill(spark: SparkSession, tables_dir: str, work: str | None = None,
     Returns the appended rows."""
     use_utc(spark)
     work = work or new_work_dir(spark, "rpc_backfill")
-    run_at = run_at or _run_time()
+    run_at = run_at or run_time()
     attempts = tables.fetch_ranges(spark, tables_dir)
     logs = tables.chain_logs(spark, tables_dir)
-    plan = backfill.rpc_backfill(attempts, logs, tables.block_headers(spark, tables_dir), _ts_literal(run_at))
+    plan = backfill.rpc_backfill(attempts, logs, tables.block_headers(spark, tables_dir), timestamp_literal(run_at))
     ingest_id = f"rpc_backfill-{run_at:%Y%m%dT%H%M%S}"
     table = f"{work}/raw_transfers"
     rollup_root = f"{work}/rollups"
@@ -126,7 +126,7 @@ def rpc_backfill(spark: SparkSession, tables_dir: str, work: str | None = None,
     run_concurrently(
         lambda: landing.write_partials(landed, rollup_root, ingest_id),
         lambda: landing.write_rejects(plan.rejects_from(checked), f"{work}/rejected_records", ingest_id),
-        lambda: staged.update(marts.build_marts(_landing_view(spark, tables_dir, table), f"{work}/_staging")),
+        lambda: staged.update(marts.build_marts(landing_view(spark, tables_dir, table), f"{work}/_staging")),
         lambda: backfill.run_summary(attempts, logs, plan, rows=rows).write.mode("overwrite").parquet(
             f"{work}/run_summary"),
     )
@@ -140,11 +140,11 @@ def indexer_backfill(spark: SparkSession, tables_dir: str, work: str | None = No
     error aborts before anything is written.  Returns the appended rows."""
     use_utc(spark)
     work = work or new_work_dir(spark, "indexer_backfill")
-    run_at = run_at or _run_time()
+    run_at = run_at or run_time()
     items_path = f"{work}/_items"
     items = indexer.indexer_page_scan(tables.indexer_pages(spark, tables_dir))
     items.write.mode("overwrite").parquet(items_path)      # fails here on an error page
-    rows, rejects = backfill.indexer_rows(spark.read.parquet(items_path), _ts_literal(run_at))
+    rows, rejects = backfill.indexer_rows(spark.read.parquet(items_path), timestamp_literal(run_at))
     ingest_id = f"indexer_backfill-{run_at:%Y%m%dT%H%M%S}"
     table = f"{work}/raw_transfers"
     rollup_root = f"{work}/rollups"
@@ -157,7 +157,7 @@ def indexer_backfill(spark: SparkSession, tables_dir: str, work: str | None = No
     run_concurrently(
         lambda: landing.write_partials(landed, rollup_root, ingest_id),
         lambda: landing.write_rejects(rejects, f"{work}/rejected_records", ingest_id),
-        lambda: staged.update(marts.build_marts(_landing_view(spark, tables_dir, table), f"{work}/_staging")),
+        lambda: staged.update(marts.build_marts(landing_view(spark, tables_dir, table), f"{work}/_staging")),
     )
     marts.publish_marts(spark, staged, f"{work}/marts")
     return landed
@@ -169,16 +169,16 @@ def union_feeds(spark: SparkSession, tables_dir: str, run_at: datetime | None =
     from ledgerlake.plans import fetching
 
     use_utc(spark)
-    run_at = run_at or _run_time()
+    run_at = run_at or run_time()
     converted = messages.with_conversion(tables.transfer_messages(spark, tables_dir))
     live_rows, _ = ingest.batch_rows(converted)
     live = live_rows.select(*schemas.RAW_COLUMNS).withColumn("feed", F.lit("live"))
-    rpc_rows = fetching.rpc_backfill_rows(spark, tables_dir, _ts_literal(run_at)) \
+    rpc_rows = fetching.rpc_backfill_rows(spark, tables_dir, timestamp_literal(run_at)) \
         .withColumn("feed", F.lit("rpc_backfill"))
     pages = tables.indexer_pages(spark, tables_dir)
     if not indexer.pages_read(indexer.parsed_pages(pages)).where("page_error").isEmpty():
         pages = pages.where("false")        # an aborted crawl lands nothing; the other feeds do
-    idx_rows, _ = backfill.indexer_rows(indexer.indexer_page_scan(pages), _ts_literal(run_at))
+    idx_rows, _ = backfill.indexer_rows(indexer.indexer_page_scan(pages), timestamp_literal(run_at))
     idx = idx_rows.select(*schemas.RAW_COLUMNS).withColumn("feed", F.lit("indexer"))
     return live.unionByName(rpc_rows).unionByName(idx)
 
@@ -205,7 +205,7 @@ def hourly_refresh(spark: SparkSession, tables_dir: str, work: str | None = None
     mart that was published."""
     use_utc(spark)
     work = work or new_work_dir(spark, "hourly_refresh")
-    run_at = run_at or _run_time()
+    run_at = run_at or run_time()
     logs = tables.chain_logs(spark, tables_dir)
     attempts = tables.fetch_ranges(spark, tables_dir)
     head = ranges.chain_head_value(logs)
@@ -221,10 +221,10 @@ def hourly_refresh(spark: SparkSession, tables_dir: str, work: str | None = None
         F.col("blockTimestamp").isNotNull() & (F.col("blockTimestamp") != ""))
     decoded = decode.decode_transfers(live_logs, contract=decode.token_contract(logs))
     new_rows = decoded.where(F.col("block_number").between(lo, hi)).withColumn(
-        "ingested_at", _ts_literal(run_at))
+        "ingested_at", timestamp_literal(run_at))
 
     table = f"{work}/raw_transfers"
-    ingest_id = f"hourly-{head}"
+    ingest_id = f"hourly-{run_at:%Y%m%dT%H%M%S%f}"      # the run time tells runs apart, the chain head does not
     landing.append_raw(new_rows, table, ingest_id)
     landed = landing.read_landing(spark, table, ingest_id=ingest_id)
     publish.publish_messages(messages.encode_messages(landed, run_at.isoformat()),
@@ -237,7 +237,7 @@ def hourly_refresh(spark: SparkSession, tables_dir: str, work: str | None = None
     if not fresh["fresh"]:
         raise JobFailed("freshness: no row within two hours of the newest block time")
 
-    raw = _landing_view(spark, tables_dir, table)
+    raw = landing_view(spark, tables_dir, table)
     staged = marts.build_marts(raw, f"{work}/_staging/{ingest_id}")
     gate = quality.quality_gate(spark.read.parquet(staged["fct_transfers"]), raw, newest)
     failed = [r["check_name"] for r in gate.collect() if not r["passed"]]

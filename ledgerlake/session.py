@@ -90,6 +90,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a file or folder; creates the parent of ``dst``. Atomic on HDFS."""
     fs, s = _fs(spark, src)

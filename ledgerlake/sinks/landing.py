@@ -19,6 +19,7 @@ from ledgerlake import schemas
 from ledgerlake.functions.timeutil import month_key
 from ledgerlake.operators import rollups
 from ledgerlake.session import path_exists, run_concurrently
+from ledgerlake.sources import live_files
 
 SORT_KEY = ["from_address", "block_timestamp", "event_id"]
 
@@ -103,13 +104,16 @@ def write_failed_ranges(failed: DataFrame, path: str, ingest_id: str) -> None:
 
 
 def read_landing(spark: SparkSession, table: str, with_month: bool = False,
-                 with_lineage: bool = False, ingest_id: str | None = None) -> DataFrame:
-    """Read a landing table written by :func:`append_raw`; with
-    ``ingest_id``, only that batch's partitions are listed and read."""
+                 with_lineage: bool = False, ingest_id: str | None = None,
+                 without_ingest_id: str | None = None) -> DataFrame:
+    """Read a landing table written by :func:`append_raw`: all of it, only one
+    batch's partitions (``ingest_id``), or all others (``without_ingest_id``)."""
     extra = ", msg_partition int, msg_offset bigint, msg_timestamp timestamp"
-    df = spark.read.schema(schemas.RAW_PARTITIONED + extra).parquet(table)
+    df = live_files.read_live(spark, table, schemas.RAW_PARTITIONED + extra)
     if ingest_id is not None:
         df = df.where(F.col("ingest_id") == F.lit(ingest_id))
+    if without_ingest_id is not None:
+        df = df.where(F.col("ingest_id") != F.lit(without_ingest_id))
     cols = list(schemas.RAW_COLUMNS)
     if with_month:
         cols.append("block_month")

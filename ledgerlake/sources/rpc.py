@@ -9,7 +9,7 @@ are replayed here as aggregations: the outcome of a range is a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.jsontext import strict_json
@@ -85,6 +85,24 @@ def range_outcomes(attempts: DataFrame, feeds: list[str] | None = None) -> DataF
     )
 
 
+def live_run_ranges(attempts: DataFrame, allowed: int = ATTEMPTS_ALLOWED["live"]) -> DataFrame:
+    """Each range of the live runs: ``range_id`` of the first successful attempt among the
+    first ``allowed``, or null with the last of their errors, and whether its run is whole.
+
+    Ranking keeps only the first attempts before the shuffle, however many a range has."""
+    key = ["run_id", "start_block", "end_block"]
+    order = Window.partitionBy(*key).orderBy("attempt", "range_id")
+    first = attempts.where(F.col("feed") == "live").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= allowed)
+    ranges = first.groupBy(*key).agg(
+        F.min(F.when(F.col("error").isNull(), F.struct("_n", "range_id"))).getField("range_id").alias("range_id"),
+        F.max(F.struct("_n", "requested_at", "error")).alias("_last"))
+    failed = F.col("range_id").isNull()
+    whole = ranges.groupBy("run_id").agg(F.bool_and(~failed).alias("run_ok"))
+    return ranges.join(whole, "run_id").select(
+        *key, "range_id", "run_ok", F.when(failed, F.col("_last.requested_at")).alias("failed_at"),
+        F.when(failed, F.col("_last.error")).alias("error"))
+
+
 def rpc_log_scan(attempts: DataFrame, logs: DataFrame, contract: Column) -> DataFrame:
     """Per range: attempts used, ok, last error, and token-contract logs of
     the successful attempt."""

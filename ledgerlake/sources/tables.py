@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
+from ledgerlake.sources import live_files
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -58,8 +59,10 @@ def scan_raw_table(spark: SparkSession, path: str, start=None, end=None,
     whole months are pruned before any file is opened.  The result is
     registered as a temporary view for models written in SQL.
     """
-    schema = schemas.RAW_PARTITIONED if _is_partitioned(spark, path) else schemas.RAW_TRANSFERS
-    df = spark.read.schema(schema).parquet(path)
+    if _is_partitioned(spark, path):
+        df = live_files.read_live(spark, path, schemas.RAW_PARTITIONED)
+    else:
+        df = spark.read.schema(schemas.RAW_TRANSFERS).parquet(path)
     has_month = "block_month" in df.columns
     ts = F.col("block_timestamp")
     if start is not None:

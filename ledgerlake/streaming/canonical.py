@@ -25,12 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from ledgerlake.operators.dedup import ARRIVAL_ORDER, keep_greatest
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.messages import with_conversion
-from ledgerlake.schemas import RAW_COLUMNS
 from ledgerlake.session import list_dirs, path_exists
 from ledgerlake.sinks import landing
+from ledgerlake.streaming.ingest import batch_rows
 
 # Leading hex digits of the id used as bucket: 1 gives 16 buckets; start
 # a table that will hold terabytes of ids with 4 or 5.
@@ -81,12 +80,16 @@ def new_events(spark: SparkSession, rows: DataFrame, table: str, ingest_id: str,
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, ingest_id: str, table: str,
-                  chars: int = DEFAULT_PREFIX_CHARS) -> int:
-    """Admit one micro-batch; returns the number of events added."""
-    converted = with_conversion(batch).where(F.col("reason").isNull())
-    rows = keep_greatest(converted.select(*RAW_COLUMNS, *ARRIVAL_ORDER), ["event_id"], ARRIVAL_ORDER)
+                  chars: int = DEFAULT_PREFIX_CHARS, rejects: str | None = None) -> int:
+    """Admit one micro-batch; returns the number of events added.
+
+    Messages that are refused go to ``rejects`` with their reason, if it is given."""
+    converted = with_conversion(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    rows, refused = batch_rows(converted)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if rejects is not None and not refused.isEmpty():
+            landing.write_rejects(refused, rejects, ingest_id)
         if rows.isEmpty():
             return 0
         fresh = new_events(spark, rows, table, ingest_id, chars).persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,15 +100,17 @@ def process_batch(spark: SparkSession, batch: DataFrame, ingest_id: str, table:
             fresh.unpersist()
     finally:
         rows.unpersist()
+        converted.unpersist()
 
 
 def start_canonical_dedup(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str,
                           name: str = "stream_dedup", available_now: bool = False,
-                          processing_time: str = "5 seconds", chars: int = DEFAULT_PREFIX_CHARS):
+                          processing_time: str = "5 seconds", chars: int = DEFAULT_PREFIX_CHARS,
+                          rejects: str | None = None):
     """Start the query that keeps ``table`` free of replays."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, f"{name}-{batch_id:012d}", table, chars)
+        process_batch(spark, batch, f"{name}-{batch_id:012d}", table, chars, rejects)
 
     writer = messages.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

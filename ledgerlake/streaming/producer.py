@@ -19,6 +19,8 @@ from pyspark.storagelevel import StorageLevel
 
 from ledgerlake.functions import hexcodec
 from ledgerlake.operators import blocks, decode, messages
+from ledgerlake.operators.joins import broadcast_if_small
+from ledgerlake.session import path_exists
 from ledgerlake.sinks import landing, publish
 from ledgerlake.sinks.landing import write_batch_partitions
 from ledgerlake.sources import rpc, rpc_fetch
@@ -68,6 +70,61 @@ def process_fetch_batch(spark: SparkSession, fetched: DataFrame, batch_id: str,
         fetched.unpersist()
 
 
+PUBLISHED_RUNS = "run_id bigint, messages bigint"
+TOPIC = "key string, value string, run_id bigint, partition int"
+
+
+def publish_runs(spark: SparkSession, attempts: DataFrame, logs: DataFrame, contract, work: str, call: str) -> None:
+    """Publish the transfers of every whole fetch run that is not published yet.
+
+    A run is whole when each of its ranges was fetched within the allowed attempts.  Only then
+    are its messages written, and only when all of them are found in the topic is it entered
+    in ``published_runs``.  A run that is not whole publishes nothing: its lost ranges and
+    their last errors go to ``failed_ranges``, and all its ranges to ``refetch``.  All tables are
+    partitioned by run, so a run that is started again replaces what it left.  ``call`` names
+    this call's own scratch tables."""
+    ranges = rpc.live_run_ranges(attempts)
+    if path_exists(spark, f"{work}/published_runs"):
+        published = spark.read.schema(PUBLISHED_RUNS).parquet(f"{work}/published_runs")
+        ranges = ranges.join(published, "run_id", "left_anti")
+    ranges = _fixed(ranges, f"{work}/_ranges/{call}")
+    lost = ranges.where(~F.col("run_ok"))
+    write_batch_partitions(lost.where("range_id is null").select("run_id", "failed_at", "start_block", "end_block", "error"),
+                           f"{work}/failed_ranges", ["run_id"])
+    write_batch_partitions(lost.select("run_id", "start_block", "end_block"), f"{work}/refetch", ["run_id"])
+
+    whole = ranges.where("run_ok").select("run_id", "range_id")
+    fetched = logs.join(broadcast_if_small(whole, known_max_rows=ranges.count()), "range_id")
+    write_batch_partitions(decode.rejected_logs(fetched, contract, keep=["run_id"]), f"{work}/rejected_records", ["run_id"])
+    timed = fetched.where(~blocks.needs_block_time(F.col("blockTimestamp")))
+    decoded = _fixed(decode.decode_transfers(timed, contract, keep=["run_id"]), f"{work}/_decoded/{call}")
+    now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
+    encoded = messages.encode_messages(decoded, now, keep=["run_id"])
+    keyed = encoded.select("key", "value", "run_id", messages.topic_partition(F.col("key")).alias("partition"))
+    write_batch_partitions(keyed, f"{work}/topic", ["run_id", "partition"])
+
+    done = whole.select("run_id").distinct()
+    for name, rows in (("made", decoded), ("messages", read_topic(spark, work))):
+        done = done.join(rows.groupBy("run_id").agg(F.count("*").alias(name)), "run_id", "left").fillna(0, [name])
+    short = done.where("made != messages").first()
+    if short is not None:
+        raise RuntimeError(f"run {short.run_id}: {short.messages} of {short.made} messages delivered")
+    write_batch_partitions(done.select("run_id", "messages"), f"{work}/published_runs", ["run_id"])
+
+
+def _fixed(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written and read back, so that all later steps see the same ones."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def read_topic(spark: SparkSession, work: str) -> DataFrame:
+    """Published messages with the run that they came from."""
+    if not path_exists(spark, f"{work}/topic"):
+        return spark.createDataFrame([], TOPIC)
+    return spark.read.schema(TOPIC).parquet(f"{work}/topic")
+
+
 def start_producer(spark: SparkSession, fetch_options: dict, out: ProducerTables, checkpoint: str,
                    name: str = "producer", available_now: bool = False,
                    processing_time: str = "60 seconds"):

@@ -169,6 +169,20 @@ def test_repeating_a_refresh_run_changes_nothing(spark, sf001):
     assert len(first[0]) == len(first[1]) > 0
 
 
+def test_two_refreshes_at_one_chain_head_both_stay(spark, sf0001):
+    import datetime as dt
+    import tempfile
+
+    from ledgerlake.sinks import landing
+
+    work = tempfile.mkdtemp(prefix="refresh-")
+    times = [dt.datetime(2025, 3, 16, 1), dt.datetime(2025, 3, 16, 2)]
+    for run_at in times:
+        jobs.hourly_refresh(spark, sf0001, work=work, run_at=run_at)
+    landed = landing.read_landing(spark, f"{work}/raw_transfers").groupBy("ingested_at").count().collect()
+    assert {r.ingested_at for r in landed} == set(times) and len({r["count"] for r in landed}) == 1
+
+
 def test_feeds_reconcile_with_the_landing_table(spark, sf0001):
     newest = {}
     sides = []

@@ -41,6 +41,19 @@ def test_valid_message_parses_unchanged(spark):
     assert r.amount_raw == Decimal(2750000) and r.from_address == "0x51de"
 
 
+def test_numbers_keep_their_digits(spark):
+    value = '{"other": {"log_index": 2.5}, ' + json.dumps(VALID)[1:].replace(
+        '"log_index": 14', '"log_index" : 1.50').replace('2750000', '-1E+05').replace('26812345', '"1.50"')
+    quoted = _msg(tx_hash='"log_index": 7.50', log_index=7.5)
+    first, second = messages.parse_messages(messages_df(spark, [("k", value, 0, 0), ("k", quoted, 0, 1)])).orderBy("offset").collect()
+    assert (first.log_index, first.amount_raw, first.block_number, first.block_timestamp) == ("1.50", "-1E+05", "1.50", "1740901234")
+    assert second.log_index == "7.5"
+
+
+def test_a_time_ends_where_the_text_does(spark):
+    assert _reasons(spark, [_msg(ingested_at="2025-03-02T08:30:00"), _msg(ingested_at="2025-03-02T08:30:00\n")]) == [None, "bad_value"]
+
+
 def test_rejection_reasons(spark):
     values = [
         "{not-json",

@@ -35,6 +35,15 @@ def test_checks_find_planted_violations(spark):
     assert [r.column_name for r in nulls] == ["event_id"]
 
 
+def test_rows_without_an_amount_are_reported(spark):
+    raw = raw_df(spark, [row("a", T0), row("b", T0, amount=0), row("c", T0)]).withColumn(
+        "amount_raw", F.when(F.col("event_id") != "c", F.col("amount_raw")))
+    for dedupe in (False, True):
+        mart = models.fct_transfers(raw, dedupe, keep_null_amounts=True)
+        assert [(r.column_name, r.event_id) for r in quality.check_not_null(mart).collect()] == [("amount_raw", "c")]
+    assert models.fct_transfers(raw).count() == 1
+
+
 def test_gate_passes_on_clean_data(spark):
     raw = raw_df(spark, [row("a", T0), row("a", T0), row("b", T0 - dt.timedelta(days=1))])
     gate = {r["check_name"]: (r["count"], r["passed"]) for r in

@@ -110,6 +110,17 @@ def test_rerun_of_a_dedup_batch_keeps_its_rows(spark):
     assert sorted(r.event_id for r in canonical.read_canonical(spark, table).collect()) == ["a", "b"]
 
 
+def test_refused_messages_of_the_canonical_stream_are_kept(spark):
+    from ledgerlake.streaming import canonical
+
+    work = _work()
+    batch = messages_df(spark, [("k", msg("a"), 0, 0), ("k", "{bad", 0, 1), ("k", msg("b", amount=None), 0, 2)])
+    for _ in range(2):                                      # a rerun replaces its own rejects
+        assert canonical.process_batch(spark, batch, "d-1", f"{work}/canonical", rejects=f"{work}/rejects") == 1
+    assert sorted((r.record, r.reason) for r in spark.read.parquet(f"{work}/rejects").collect()) == [
+        ("0:1", "invalid_json"), ("0:2", "bad_value")]
+
+
 def test_partials_merge_across_batches_and_keep_late_rows(spark):
     work = _work()
     t = _tables(work)

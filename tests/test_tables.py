@@ -50,6 +50,32 @@ def test_compaction_keeps_rows_and_skips_open_month(spark):
         assert keys == sorted(keys)
 
 
+def test_batches_may_land_and_repeat_around_a_rewrite(spark, monkeypatch):
+    table = tempfile.mkdtemp(prefix="compact-") + "/raw"
+    stored = lambda: sorted(r.event_id for r in landing.read_landing(spark, table).collect())
+    batch = lambda name: raw_df(spark, [(name, *r[1:]) for r in rows(1, 1)])
+    for name in ("a", "b"):
+        landing.append_raw(batch(name), table, name)
+    landing.append_raw(raw_df(spark, rows(1, 3)), table, "open")
+    rewrite = compaction._rewrite
+
+    def slow_rewrite(*args):
+        name = rewrite(*args)
+        assert stored() == ["a", "b", "e3-0"]               # the new files are not live yet
+        landing.append_raw(batch("c"), table, "c")          # lands during the rewrite
+        return name
+
+    monkeypatch.setattr(compaction, "_rewrite", slow_rewrite)
+    assert compaction.compact_closed_months(spark, table) == [202501]
+    assert stored() == ["a", "b", "c", "e3-0"]
+    landing.append_raw(batch("a"), table, "a")              # a replaced batch is written again
+    assert stored() == ["a", "b", "c", "e3-0"]
+    monkeypatch.undo()
+    assert compaction.compact_closed_months(spark, table) == [202501]
+    assert stored() == ["a", "b", "c", "e3-0"] and compaction.compact_closed_months(spark, table) == []
+    assert tables.scan_raw_table(spark, table, end="2025-02-01").count() == 3
+
+
 def test_range_scan_prunes_months(spark):
     table = tempfile.mkdtemp(prefix="scan-") + "/raw"
     landing.append_raw(raw_df(spark, rows(5, 1) + rows(5, 2)), table, "b1")
