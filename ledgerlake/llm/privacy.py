@@ -1,22 +1,22 @@
 """Find and remove personal data, and the terms that would give it away.
 
 Email addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  Removing them is not always enough: a name that stands next to one
-address again and again reveals it.  So the corpus itself tells how much a term
-discloses about a found value: the information the term gives about the value
-(their pointwise mutual information), as a share of the information that the
-value holds.  Terms near the value that reach the threshold are found too.
+pattern.  Removing them is not always enough: a name that the corpus has only beside
+one address reveals it.  So the documents that have both a term and a found value, out
+of those that have the term, tell how much information about the value the term leaves
+open, and how much it gives.  Terms that disclose too much are found too, wherever they
+stand in a document with the value.
 
 Everything is built from column expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.common import join_by_document, read, text_key, written
-from ledgerlake.llm.decontaminate import SEPARATOR, only_terms, term_of, words_of
+from ledgerlake.llm.decontaminate import SEPARATOR, term_of, words_of
 
 #: Patterns take the leftmost match; each starts only where a run of its characters starts or
 #: the last match ended, and repeats groups without backtracking, to stay linear in long texts.
@@ -27,8 +27,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-#: Words with a separator on both sides, so that none is cut by the end of an excerpt.
-_TERM = rf"(?<={SEPARATOR})[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{{3,}}+(?={SEPARATOR})"
+_LETTER = SEPARATOR.replace("[", "[^", 1)
+#: Between a word and what is no word.
+_BORDER = f"(?<={SEPARATOR})(?={_LETTER})|(?<={_LETTER})(?={SEPARATOR})"
 _SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
 
 
@@ -75,45 +76,53 @@ def find_by_pattern(docs: DataFrame) -> DataFrame:
     return docs.withColumns(found).select("__id", "__key", "text", spans.alias("spans"))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, disclosure: float = 0.8, min_excerpts: int = 3) -> DataFrame:
-    """Terms near found values that give them away: ``__id``, ``__key`` and ``spans``.
-
-    ``found`` has ``spans`` and ``excerpts`` (span, first code point, text around it).  A term is
-    judged by the share of a value's different excerpts that have it, against the share
-    of all ``docs`` that do; copies of one excerpt count once, and a term needs
-    ``min_excerpts`` of them."""
-    near = found.select("__id", "__key", "spans", F.explode("excerpts").alias("x")).select(
-        "__id", "__key", "spans", F.lower("x.span.value").alias("value"), "x.first", F.xxhash64("x.text").alias("excerpt"),
-        F.explode(_located(F.col("x.text"), _TERM, F.regexp_extract_all("x.text", F.lit(_TERM), F.lit(0)), 4)).alias("t"))
-    near = near.withColumns({"start": F.col("t.start") + F.col("first"), "end": F.col("t.end") + F.col("first"),
-                             "term": term_of(F.col("t.value"))})
-    near = near.where(~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-    excerpts = near.select("value", "excerpt").distinct().groupBy("value").count().withColumnRenamed("count", "excerpts")
-    joint = (near.select("value", "excerpt", "term").distinct().groupBy("value", "term").count()
-             .where(F.col("count") >= min_excerpts).join(excerpts, "value"))
-    words = docs.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-    spread = only_terms(words, joint.select("term").distinct()).groupBy("term").agg(F.count("*").alias("having"))
-    total = docs.count()
-    information = F.log(F.col("count") / F.col("excerpts") * total / F.col("having"))
-    telling = joint.join(spread, "term").where(
-        information >= disclosure * F.log(F.lit(total) / F.col("excerpts"))).select("value", "term")
-    return near.join(telling, ["value", "term"]).groupBy("__id", "__key").agg(F.array_sort(F.collect_set(F.struct(
-        F.lit(4).alias("kind"), "start", "end", F.col("t.value").alias("value")))).alias("terms"))
-
-
-def find_personal_data(docs: DataFrame, reach: int = 60, disclosure: float = 0.8) -> DataFrame:
-    """All spans of each document: ``__id``, ``__key``, ``spans``.
-
-    Terms are sought up to ``reach`` code points from a found value.  Rows equal in id
-    and text are one document."""
-    first = lambda span: F.greatest(span["start"] - reach, F.lit(0))
-    excerpts = F.transform("spans", lambda span: F.struct(span.alias("span"), first(span).alias("first"), F.substr(
-        "text", first(span) + 1, span["end"] + reach - first(span)).alias("text")))
-    found = written(find_by_pattern(docs).select("__id", "__key", "spans", excerpts.alias("excerpts")), "personal-data")
-    terms = revealing_terms(docs, found, disclosure).withColumnsRenamed({"__id": "__term_id", "__key": "__term_key"})
-    same = found["__id"].eqNullSafe(terms["__term_id"]) & (found["__key"] == terms["__term_key"])
-    return found.join(terms, same, "left").select("__id", "__key", F.concat(
-        "spans", F.coalesce("terms", F.array().cast(_SPANS))).alias("spans"))
+def revealing_terms(docs: DataFrame, found: DataFrame, open_bits: float = 1.0, given_bits: float = 3.0) -> DataFrame:
+    """Words of documents with found values that give a value away: ``row`` and ``term``.
+
+    ``found`` has ``row``, ``text`` and ``spans`` of those documents.  Whole documents count.  A term
+    reveals a value if it leaves at most ``open_bits`` of information about the value open and
+    gives at least ``given_bits``.  One more document, without the value, is added to those that
+    have the term, so that small counts do not prove too much."""
+    terms = lambda text: F.explode(F.array_distinct(F.transform(F.filter(
+        words_of(F.col(text)), lambda word: F.length(word) >= 3), term_of))).alias("term")
+    spread = docs.select(terms("text")).groupBy(F.xxhash64("term").alias("code")).agg(F.count("*").alias("having"))
+
+    values = found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("value"))
+    # Values that the same documents hold are revealed by the same terms; one group stands for them.
+    holders = values.groupBy("value").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("row")).alias("group"))
+    held = written(values.join(holders, "value").select("row", "group", "holders").distinct(), "held-values")
+
+    # A term in many more documents than any value beside it can reveal none.
+    most = held.groupBy("row").agg(F.max("holders").alias("most"))
+    words = found.select("row", terms("text")).join(most, "row").withColumn("code", F.xxhash64("term"))
+    rare = words.join(spread, "code").where(F.col("having") + 1 <= F.col("most") * 2 ** open_bits)
+    pairs = written(rare.select("row", "term", "having").join(held, "row"), "values-and-terms")
+    share = F.col("both") / (F.col("having") + 1)
+    telling = pairs.groupBy("group", "term", "having", "holders").agg(F.count("*").alias("both")).where(
+        (share >= 2 ** -open_bits) & (share * docs.count() >= F.col("holders") * 2 ** given_bits))
+    return pairs.join(telling.select("group", "term"), ["group", "term"]).select("row", "term").distinct()
+
+
+def _term_spans(found: DataFrame, terms: DataFrame) -> DataFrame:
+    """All places of each row's ``terms``: ``row`` and ``terms``, an array of spans."""
+    texts = found.join(terms.select("row").distinct(), "row", "left_semi")
+    pieces = texts.select("row", F.posexplode(F.split("text", _BORDER)).alias("i", "piece"))
+    before = Window.partitionBy("row").orderBy("i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = pieces.withColumn("end", F.sum(F.length("piece")).over(before).cast("int")).withColumn("term", term_of(F.col("piece")))
+    return placed.join(terms, ["row", "term"]).groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
+        F.lit(4).alias("kind"), (F.col("end") - F.length("piece")).alias("start"), "end", F.col("piece").alias("value")))).alias("terms"))
+
+
+def find_personal_data(docs: DataFrame, open_bits: float = 1.0, given_bits: float = 3.0) -> DataFrame:
+    """All spans of each document: ``__id``, ``__key``, ``spans``; every row is a document."""
+    some = F.size("spans") > 0
+    found = written(find_by_pattern(docs).select("__id", "__key", "spans", F.when(some, F.col("text")).alias("text"),
+                                                 F.monotonically_increasing_id().alias("row")), "personal-data")
+    holding = found.where(some).select("row", "text", "spans")
+    terms = _term_spans(holding, written(revealing_terms(docs, holding, open_bits, given_bits), "revealing-terms"))
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
+    return found.join(terms, "row", "left").select("__id", "__key", F.concat(
+        "spans", F.coalesce(apart, F.array().cast(_SPANS))).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
@@ -131,9 +140,9 @@ def redacted(text: Column, spans: Column) -> Column:
                        lambda seen: F.concat(seen["text"], F.substr(text, seen["at"] + 1)))
 
 
-def remove_personal_data(docs: DataFrame, reach: int = 60, disclosure: float = 0.8) -> DataFrame:
+def remove_personal_data(docs: DataFrame, open_bits: float = 1.0, given_bits: float = 3.0) -> DataFrame:
     """``docs`` with every found span generalised to its kind; all rows and columns stay."""
-    found = find_personal_data(docs, reach, disclosure).where(F.size("spans") > 0).dropDuplicates(["__id", "__key"])
+    found = find_personal_data(docs, open_bits, given_bits).where(F.size("spans") > 0).dropDuplicates(["__id", "__key"])
     joined = join_by_document(docs, found.withColumnRenamed("spans", "__spans"))
     text = F.when(F.col("__spans").isNotNull(), redacted(F.col("text"), F.col("__spans"))).otherwise(F.col("text"))
     return joined.withColumn("text", text).drop("__spans")

@@ -230,11 +230,18 @@ def test_personal_data_is_removed(spark):
     assert clean[2] is None and clean[3] == "[CARD] x@y" and clean[4] == rows[4][1]
 
 
-def test_terms_next_to_a_value_reveal_it(spark):
-    rows = [(i, f"word{i} by Quillon at q@z.example on day{i} ok") for i in range(5)]
-    rows += [(i, f"just some words by day{i} ok on") for i in range(10, 60)]
+def test_terms_that_only_one_value_has_reveal_it(spark):
+    # Made-up names and addresses.  Usual words are in many texts, with an address or not.
+    usual = "just some words that wrote once, see them on this long day"
+    rows = [(i, f"Quillon wrote q@z.example on day, see {'some words ' * 40} them. quillon") for i in range(3)]
+    rows += [(3, "Marbeth wrote m@z.example once, see Marbeth"), (3, "Marbeth wrote m@z.example once, see Marbeth"), (4, "Orlin see 10.1.1.1 and 10.1.1.2"),
+             (5, "Dunmore just wrote some words"), (6, None)]
+    rows += [(i, usual + (" and h@z.example" if i % 2 else " or and")) for i in range(10, 60)]
     found = privacy.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert all(("Quillon" in r.text) is False and (r.doc_id < 5) == ("[TERM]" in r.text) for r in found)
+    texts = {r.doc_id: r.text for r in found}
+    assert len(found) == len(rows) and texts[0] == f"[TERM] wrote [EMAIL] on day, see {'some words ' * 40} them. [TERM]"
+    assert texts[3] == "[TERM] wrote [EMAIL] once, see [TERM]" and texts[4] == "[TERM] see [IP] and [IP]"
+    assert texts[5] == rows[6][1] and texts[10] == rows[8][1] and texts[11] == usual + " and [EMAIL]"
 
 
 def test_empty_tables(docs, spark):
