@@ -67,7 +67,7 @@ def occurrences(docs: DataFrame, phrases: DataFrame, size: int, within: int | No
     """Places of ``phrases`` (``item_id``, ``phrase`` of at most ``size`` words) in ``docs``.
 
     Returns ``__id``, ``__key``, ``item_id``, ``start`` and ``length`` in words, and one row per
-    document with null ``item_id`` and its number of words as ``start``.  With ``within``, a
+    document with ``length`` 0 and its number of words as ``start``.  With ``within``, a
     phrase also occurs where all its words lie, in any order, at most ``within``
     words from its rarest one; the place is then that word's."""
     reach = max(size - 1, within or 0)
@@ -100,9 +100,9 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFram
     """What each document shares with ``items`` (``item_id``, ``text``).
 
     Returns ``__id``, ``__key``, ``n_words``, ``n_hit`` (words inside a shared phrase) and
-    ``item_ids`` (sorted as strings).  Rows equal in id and text are one document."""
+    ``item_ids`` (sorted as strings; items without an id hit, but are not listed).  Rows equal in id and text are one document."""
     found = occurrences(docs, phrases_of(items, size), size)
-    per_start = found.groupBy("__id", "__key", "start", F.col("item_id").isNull().alias("total")).agg(
+    per_start = found.groupBy("__id", "__key", "start", (F.col("length") == 0).alias("total")).agg(
         F.max("length").alias("length"), F.collect_set(F.col("item_id").cast("string")).alias("items"))
     covered = F.transform(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.col("start") + i)
     per_doc = per_start.groupBy("__id", "__key").agg(

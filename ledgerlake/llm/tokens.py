@@ -26,14 +26,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids.
+    """Encodes texts to little-endian unsigned 32-bit ids, as the tokenizer encodes whole texts.
 
-    Strings of special tokens inside a text are ordinary text.  ``keeps_spaces``
-    says that white space has ids: a word then takes one space before it along."""
+    A special token's string inside a text gives that token.  ``keeps_spaces`` says that
+    white space has ids: a word then takes one space before it along."""
 
     def __init__(self, path: str, keeps_spaces: bool):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._keeps_spaces = keeps_spaces
         self._first: dict[str, bytes] = {}      # ids of words at the start of a line
         self._spaced: dict[str, bytes] = {}     # ids of words after a space

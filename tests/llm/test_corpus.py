@@ -124,21 +124,21 @@ def test_copies_in_large_groups_share_a_band():
 
 
 def test_benchmark_phrases_are_found(spark, docs, texts):
-    items = [(7, " ".join(texts[61].split()[25:60])), (8, texts[3].upper()), (9, None), (10, "é")]
+    items = [(7, " ".join(texts[61].split()[25:60])), (8, texts[3].upper()), (9, None), (10, "é"), (None, texts[5])]
     words = lambda x: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
                                  re.sub("[A-Z]+", lambda m: m[0].lower(), x or ""))
     windows = defaultdict(set)
     for i, x in items:
         own = words(x)
         for k in range(max(1, len(own) - 9) if own else 0):
-            windows[tuple(own[k:k + 10])].add(str(i))
+            windows[tuple(own[k:k + 10])].update([str(i)] if i else [])      # an item without an id still hits
     table = spark.createDataFrame(items, "item_id long, text string")
     got = {r["__id"]: r for r in decontaminate.contamination(docs, table).collect()}
     for i, x in texts.items():
         own, hit, found = words(x), set(), set()
         for size in {len(w) for w in windows}:
             for k in range(len(own) - size + 1):
-                if (ids := windows.get(tuple(own[k:k + size]))):
+                if (ids := windows.get(tuple(own[k:k + size]))) is not None:
                     hit |= set(range(k, k + size))
                     found |= ids
         assert (got[i].n_words, got[i].n_hit, got[i].item_ids) == (len(own), len(hit), sorted(found))
@@ -160,7 +160,7 @@ def test_tokens_round_trip(spark, docs, texts, tmp_path):
 @pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_cached_words_encode_like_whole_texts(name, spaces):
     plain, cached = Tokenizer.from_file(tokenizer_path(name)), WordEncoder(tokenizer_path(name), spaces)
-    for x in ["", "a  b", "a\n\nb", " a", "a ", "\n a", "a\tb", "don't 12\nI'm", "a\x1cb", "é Ç"]:
+    for x in ["", "a  b", "a\n\nb", " a", "a ", "\n a", "a\tb", "don't 12\nI'm", "a\x1cb", "é Ç", "a <|endoftext|> b\n<|endoftext|>c<|endoftext|>"]:
         assert cached.encode(x) == np.array(plain.encode(x, add_special_tokens=False).ids, "<u4").tobytes()
 
 
