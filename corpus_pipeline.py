@@ -17,19 +17,33 @@ from ledgerlake.llm.tokens import tokenizer_path
 MIN_QUALITY = 0.3
 
 
+def _set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with columns renamed that a stage would overwrite."""
+    return docs.withColumnsRenamed({name: f"__{name}" for name in names if name in docs.columns})
+
+
+def _restored(kept: DataFrame, docs: DataFrame, *names: str) -> DataFrame:
+    """``kept`` with the columns that ``docs`` has."""
+    return kept.drop(*names).withColumnsRenamed({f"__{name}": name for name in names}).select(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model, trained on the labelled ones, does not reject."""
     model = quality.quality_model(spark, tables_dir, docs)
-    return quality.score(docs, model).where(F.col("score") >= MIN_QUALITY).drop("score")
+    scored = quality.score(_set_aside(docs, "score"), model)
+    return _restored(scored.where(F.col("score") >= MIN_QUALITY), docs, "score")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A line found in ten or more documents stays only in its first place.
 
     Documents that lose every word this way go."""
-    kept = line_dedup.drop_repeated_lines(docs, min_docs=10, keep_first=True)
-    kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    made = "n_lines", "n_dropped"
+    kept = line_dedup.drop_repeated_lines(_set_aside(docs, *made), min_docs=10, keep_first=True)
+    kept = _restored(kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")), docs, *made)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
