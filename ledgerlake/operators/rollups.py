@@ -97,6 +97,15 @@ def partial_rollup(rows: DataFrame, grain: str, lg_k: int = SKETCH_LG_K, exact:
         "unique_senders", F.col("_senders")).drop("_bucket", "_senders")
 
 
+def combine_partials(partials: DataFrame, grain: str) -> DataFrame:
+    """Partials as one per ``grain``, still mergeable with others."""
+    senders = F.hll_union_agg("senders_sketch", True)
+    return partials.groupBy(grain).agg(
+        F.sum("transfer_count").cast("bigint").alias("transfer_count"),
+        F.sum("volume_raw").cast("decimal(38,0)").alias("volume_raw"),
+        F.hll_sketch_estimate(senders).alias("unique_senders"), senders.alias("senders_sketch"))
+
+
 def merge_partials(partials: DataFrame, grain: str) -> DataFrame:
     """Merge stored partials into one row per ``grain``: exact count and
     volume, distinct senders from the union of the sketches."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake import schemas
 from ledgerlake.functions.timeutil import month_key
 from ledgerlake.operators import rollups
-from ledgerlake.session import path_exists, run_concurrently
+from ledgerlake.session import list_dirs, path_exists, run_concurrently
 from ledgerlake.sources import live_files
 
 SORT_KEY = ["from_address", "block_timestamp", "event_id"]
@@ -90,7 +90,10 @@ def read_partials(spark: SparkSession, rollup_root: str, grain: str) -> DataFram
     path = f"{rollup_root}/{grain}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], partial_schema(grain))
-    return spark.read.schema(partial_schema(grain)).parquet(path)
+    if live_files.LISTS not in list_dirs(spark, path):
+        return spark.read.schema(partial_schema(grain)).parquet(path)
+    live = [f"{path}/{name}" for name in live_files.live_folders(spark, path)]
+    return spark.read.schema(partial_schema(grain)).option("basePath", path).parquet(*live)
 
 
 def write_rejects(rejects: DataFrame, path: str, ingest_id: str) -> None:

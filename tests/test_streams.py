@@ -137,6 +137,26 @@ def test_partials_merge_across_batches_and_keep_late_rows(spark):
     assert once == {h: v[:2] for h, v in hourly.items()}
 
 
+def test_combined_partials_give_the_same_rollup(spark):
+    from ledgerlake.sinks import compaction
+    from ledgerlake.sources import live_files
+
+    t = _tables(_work())
+    merged = lambda grain: sorted(rollups.merge_partials(landing.read_partials(spark, t.rollups, grain), grain).collect())
+    batch = lambda i: messages_df(spark, [("k", msg(f"e{i}", HOUR0 + 3600 * (i % 2), sender=f"0xS{i % 3}", amount=i), 0, i)])
+    for i in range(4):
+        ingest.process_batch(spark, batch(i), f"q-{i}", t)
+    before = merged("hour"), merged("day")
+    compaction.compact_partials(spark, t.rollups, batches=4)            # not yet
+    compaction.compact_partials(spark, t.rollups, batches=2)
+    assert (merged("hour"), merged("day")) == before and len(live_files.live_folders(spark, f"{t.rollups}/hour")) == 1
+    ingest.process_batch(spark, batch(1), "q-1", t)                     # a combined batch is written again
+    assert (merged("hour"), merged("day")) == before
+    ingest.process_batch(spark, batch(5), "q-5", t)
+    compaction.compact_partials(spark, t.rollups, batches=1)
+    assert sum(r.transfer_count for r in merged("day")) == 5 and len(live_files.live_folders(spark, f"{t.rollups}/day")) == 1
+
+
 def test_canonical_table_keeps_its_prefix_length(spark, tmp_path):
     from ledgerlake.streaming import canonical
 
