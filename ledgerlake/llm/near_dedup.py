@@ -8,16 +8,17 @@
    of step 3: frequent shingles weigh little in TF-IDF, so copies in a large
    group may agree in few of the first.  Bands of three samples put likely pairs
    into buckets.
-3. Within a bucket each text is compared with the bucket's leaders: the texts
+3. Each text first takes part in its few largest buckets only, where most links of
+   a group show.  There it is compared with the bucket's leaders: the texts
    that were like no leader before them.  A pair is linked when the weighted
    Jaccard similarity of its shingles, weighted by their counts, reaches the
    threshold.  Counts alone weigh here: in a large group of near copies the
    shared shingles are frequent, and their low TF-IDF would hide the likeness.
 4. Linked texts form classes by connected components.
-5. A leader can hide a link: a text like no leader may still be like a text that
-   has one.  So where a bucket holds several classes, the texts outside its largest
-   class are compared with all its texts of other classes, and classes that
-   turn out to be linked become one.  Then no two texts that share a bucket and
+5. Links may be left: in the other buckets, or hidden by a leader, as a text like no
+   leader may still be like a text that has one.  So where any bucket holds several
+   classes, the texts outside its largest class are compared with all its texts of
+   other classes, and classes that turn out to be linked become one.  Then no two texts that share a bucket and
    reach the threshold are in different classes.
 
 Exact copies count once from step 2 on.  Buckets are ranges of (bucket, turn),
@@ -40,9 +41,13 @@ from ledgerlake.llm.common import by_range, mix, read, window_codes, word_codes,
 
 SKETCH_BITS = 18
 BANDS, ROWS = 12, 3
+#: Largest buckets of a text in which links are looked for first.
+FIRST_BUCKETS = 2
 #: Texts of one bucket that one task compares with those outside the bucket's largest class.
 BLOCK_TEXTS = 2048
 _POOL_BITS = 13
+#: Shingles signed at once: enough to make numpy's calls cheap, few enough for the processor's cache.
+_SIGNED_TOGETHER = 1 << 14
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -64,16 +69,19 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     code = F.xxhash64("text_id")
     shared = (bands.groupBy("bucket").agg(
         F.min("text_id").alias("low"), F.max("text_id").alias("high"),
-        F.sum(F.shiftrightunsigned(code, 32)).alias("sum_1"), F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("sum_2"))
-        .where("low < high").groupBy("low", "high", "sum_1", "sum_2").agg(F.min("bucket").alias("bucket")).select("bucket"))
+        F.sum(F.shiftrightunsigned(code, 32)).alias("sum_1"), F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("sum_2"),
+        F.count("*").alias("size"))
+        .where("low < high").groupBy("low", "high", "sum_1", "sum_2", "size").agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "size"))
+    largest_first = F.reverse(F.array_sort(F.collect_set(F.struct("size", "bucket"))))
     buckets = (bands.join(shared, "bucket").groupBy("text_id")
-               .agg(F.collect_set("bucket").alias("buckets")))
+               .agg(largest_first.getField("bucket").alias("buckets")))
     one_each = signed.groupBy("text_id").agg(F.min("doc_id").alias("__id"))
     wanted = written(buckets.join(one_each, "text_id"), "buckets")
     # Texts take turns in an order of each bucket's own, so that most links which the leaders of one
     # bucket hide are found in another.
     turn = F.xxhash64("bucket", "text_id")
-    members = (_with_shingles(texts, wanted, words)
+    members = (_with_shingles(texts, wanted.withColumn("buckets", F.slice("buckets", 1, FIRST_BUCKETS)), words)
                .select(F.explode("buckets").alias("bucket"), "text_id", "shingles")
                .withColumn("turn", turn))
     schema = "a binary, b binary, bucket bigint, shingles binary"
@@ -82,9 +90,8 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, similarity: float =
     leaders = first.where("b is null").select("bucket", F.col("a").alias("text_id"), "shingles")
     second = (leaders.repartition("bucket").sortWithinPartitions("bucket", turn)
               .mapInArrow(lambda batches: _links(batches, similarity, False), schema))
-    links = written(first.where("b is not null").unionByName(second).select("a", "b", "bucket"), "links")
-    groups = connected_components(links)
-    hidden = _hidden_links(texts, wanted, links, groups, words, similarity)
+    groups = connected_components(first.where("b is not null").unionByName(second).select("a", "b"))
+    hidden = _links_between(texts, wanted, groups, words, similarity)
     joined = connected_components(hidden).select(F.col("text_id").alias("group"), F.col("group").alias("__joined"))
     grouped = (signed.select("doc_id", "text_id").join(groups, "text_id", "left")
                .withColumn("group", F.coalesce("group", "text_id")).join(joined, "group", "left")
@@ -153,17 +160,16 @@ def _with_shingles(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame
                         f"text_id binary, buckets {places}, shingles binary"))
 
 
-def _hidden_links(texts: DataFrame, wanted: DataFrame, links: DataFrame, groups: DataFrame,
-                  words: int, similarity: float) -> DataFrame:
+def _links_between(texts: DataFrame, wanted: DataFrame, groups: DataFrame,
+                   words: int, similarity: float) -> DataFrame:
     """Pairs ``a``, ``b`` of ``groups`` with texts that share a bucket and are alike.
 
-    A bucket without links needs no second look: all its texts were leaders and met.
-    Of the others, each block of a bucket's texts meets all texts outside the
-    bucket's largest group, so a bucket of any size spreads over tasks."""
+    A bucket of one group needs no look.  Of the others, each block of a bucket's texts
+    meets all texts outside the bucket's largest group, so a bucket of any size
+    spreads over tasks."""
     placed = (wanted.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
               .select("text_id", "__id", "group", F.explode("buckets").alias("bucket")))
-    mixed = (placed.join(links.select("bucket").distinct(), "bucket", "left_semi")
-             .groupBy("bucket", "group").count().groupBy("bucket")
+    mixed = (placed.groupBy("bucket", "group").count().groupBy("bucket")
              .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("texts"), F.count("*").alias("groups"))
              .where("groups > 1")
              .select("bucket", F.col("largest.group").alias("largest"),
@@ -220,28 +226,48 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int,
     odd, plain = random.integers(1, 1 << 63, (2, samples), np.uint64) * np.uint64(2) + np.uint64(1)
     shift, band = np.uint64(64 - _POOL_BITS), np.arange(2 * BANDS, dtype=np.uint64)
 
-    def sign(text: str) -> np.ndarray:
-        found, counts = np.unique(_shingles(text, words), return_counts=True)
-        if not len(found):
-            return np.empty(0, np.int64)
+    def sign(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Bands of each of the texts, given as their shingles with counts."""
+        found, counts = (np.concatenate(part) for part in zip(*sets))
+        sizes = np.array([len(codes) for codes, _ in sets])
+        starts = np.cumsum(sizes) - sizes
         log_weight = np.log(counts * weights[found >> np.uint64(64 - SKETCH_BITS)]).astype(np.float32)
-        drawn = np.empty(samples, np.uint64)
+        drawn = np.empty((2 * samples, len(sets)), np.uint64)
         for k in range(samples):
             slot = (found * odd[k]) >> shift
             rk, bk = r[k][slot], beta[k][slot]
             level = np.floor(log_weight / rk + bk)
-            at = (log_c[k][slot] - rk * (level - bk + 1)).argmin()
-            drawn[k] = found[at] + np.uint64(int(level[at]) & 0xFFFF) * odd[k]
-        copies = _each_copy(found, counts)
-        least = np.array([(copies * factor).min() for factor in plain])
-        rows = mix(np.r_[drawn, least]).reshape(2 * BANDS, ROWS)
-        return mix(mix(mix(rows[:, 0] + band) + rows[:, 1]) + rows[:, 2]).view(np.int64)
+            value = log_c[k][slot] - rk * (level - bk + 1)
+            least = np.flatnonzero(value == np.repeat(np.minimum.reduceat(value, starts), sizes))
+            at = least[np.searchsorted(least, starts)]      # the first of equal ones in each text
+            drawn[k] = found[at] + (level[at].astype(np.int64) & 0xFFFF).astype(np.uint64) * odd[k]
+        copies, held = _each_copy(found, counts), np.add.reduceat(counts, starts)
+        for k, factor in enumerate(plain, samples):
+            drawn[k] = np.minimum.reduceat(copies * factor, np.cumsum(held) - held)
+        rows = mix(drawn.T).reshape(len(sets), 2 * BANDS, ROWS)
+        return mix(mix(mix(rows[..., 0] + band) + rows[..., 1]) + rows[..., 2]).view(np.int64)
 
     with np.errstate(over="ignore"):
-        for batch in batches:
-            bands = pa.array([sign(text) for text in batch["text"].to_pylist()], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_id"], bands],
-                                             ["doc_id", "text_id", "bands"])
+        for whole in batches:
+            for batch in (whole.slice(start, 500) for start in range(0, len(whole), 500)):
+                signed, sets, waiting = [], [], 0
+                has_words = np.zeros(len(batch), np.int64)
+                for row, text in enumerate(batch["text"].to_pylist()):
+                    codes, counts = np.unique(_shingles(text, words), return_counts=True)
+                    if len(codes):
+                        has_words[row] = 1
+                        sets.append((codes, counts))
+                        waiting += len(codes)
+                    if waiting >= _SIGNED_TOGETHER:
+                        signed.append(sign(sets))
+                        sets, waiting = [], 0
+                if sets:
+                    signed.append(sign(sets))
+                values = np.concatenate(signed).ravel() if signed else np.empty(0, np.int64)
+                ends = np.r_[0, np.cumsum(has_words * 2 * BANDS)].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], batch["text_id"], pa.ListArray.from_arrays(ends, pa.array(values))],
+                    ["doc_id", "text_id", "bands"])
 
 
 def _each_copy(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
