@@ -25,6 +25,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +43,10 @@ UNSEEN = 0.001
 TOXIC_SHARE = 0.01
 #: The figure at which a text is as likely toxic as not, before any label is seen.
 USUAL_BORDER = 0.02
-#: Words and their pieces that a worker holds at a time.
-MAX_HELD = 1_000_000
+#: Words that a worker holds at a time, and pieces that it counts before it hands them on.
+MAX_HELD = 250_000
+#: Bytes of text whose words a worker lists at a time; a longer text is listed alone.
+LISTED_BYTES = 1 << 18
 #: Bytes a row of the model takes in a worker.
 ROW_BYTES = 12
 
@@ -54,6 +57,16 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of about ``LISTED_BYTES``: words take many times the room of their text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // LISTED_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            yield batch.slice(start, end - start)
+
+
 def _pieces(word: str) -> list[str]:
     """Each character of a word, and its end, behind the context that predicts it."""
     marked, size = f"<{word}>", ORDERS[0]
@@ -65,30 +78,38 @@ def _key(pieces: list[str]) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(x.encode(), 42) for x in pieces), np.uint64, len(pieces)).view(np.int64)
 
 
-def _piece_counts(labelled: DataFrame) -> DataFrame:
-    """How often both classes have each piece; ``labelled`` holds ``text`` and ``__label``."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Counter(), Counter()
-
-        def pieces() -> pa.RecordBatch:
-            found = Counter(), Counter()
-            for own, into in zip(words, found):
-                for word, n in own.items():
-                    for piece in _pieces(word):
-                        into[piece] += n
-                own.clear()
-            names = list(found[0].keys() | found[1].keys())
-            return pa.RecordBatch.from_pydict({"piece": pa.array(names, pa.string()), **{
-                name: pa.array([of[x] for x in names], pa.int64()) for name, of in zip(("ordinary", "toxic"), found)}})
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words, found = (Counter(), Counter()), (Counter(), Counter())
 
-        for batch in batches:
-            for text, label in zip(batch["text"].to_pylist(), batch["__label"].to_pylist()):
-                words[label].update(words_of(text))
-                if len(words[label]) > MAX_HELD:
+    def pieces() -> pa.RecordBatch:
+        names = list(found[0].keys() | found[1].keys())
+        rows = pa.RecordBatch.from_pydict({"piece": pa.array(names, pa.string()), **{
+            name: pa.array([of[x] for x in names], pa.int64()) for name, of in zip(("ordinary", "toxic"), found)}})
+        for counts in found:
+            counts.clear()
+        return rows
+
+    def cut() -> Iterator[pa.RecordBatch]:
+        for own, into in zip(words, found):
+            for word, n in own.items():
+                for piece in _pieces(word):
+                    into[piece] += n
+                if len(into) > MAX_HELD:
                     yield pieces()
-        yield pieces()
+            own.clear()
+
+    for batch in _in_parts(batches):
+        for text, label in zip(batch["text"].to_pylist(), batch["__label"].to_pylist()):
+            words[label].update(words_of(text))
+        if sum(map(len, words)) > MAX_HELD:
+            yield from cut()
+    yield from cut()
+    yield pieces()
 
-    found = labelled.select("text", "__label").mapInArrow(counted, "piece string, ordinary long, toxic long")
+
+def _piece_counts(labelled: DataFrame) -> DataFrame:
+    """How often both classes have each piece; ``labelled`` holds ``text`` and ``__label``."""
+    found = labelled.select("text", "__label").mapInArrow(_counted, "piece string, ordinary long, toxic long")
     return found.groupBy("piece").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
@@ -177,6 +198,13 @@ class _Words:
         return [sum(map(self._known.__getitem__, words)) / (len(words) + 1) for words in texts]
 
 
+def _scored(batches: Iterator[pa.RecordBatch], keys: np.ndarray, ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
+    known = _Words(keys, ratios)
+    for batch in _in_parts(batches):
+        sums = known.sums([words_of(text) for text in batch["text"].to_pylist()])
+        yield batch.append_column("__evidence", pa.array(sums, pa.float64()))
+
+
 def with_evidence(docs: DataFrame, model: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``docs`` with ``__evidence``, the mean over a text's words.
 
@@ -189,13 +217,7 @@ def with_evidence(docs: DataFrame, model: DataFrame, broadcast_bytes: int = BROA
         (table["key"].to_numpy().astype(np.int64), table["ratio"].to_numpy().astype(np.float32)))
     schema = T.StructType([*docs.schema, T.StructField("__evidence", T.DoubleType())])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words(*shared.value)
-        for batch in batches:
-            sums = known.sums([words_of(text) for text in batch["text"].to_pylist()])
-            yield batch.append_column("__evidence", pa.array(sums, pa.float64()))
-
-    return docs.mapInArrow(scored, schema)
+    return docs.mapInArrow(lambda batches: _scored(batches, *shared.value), schema)
 
 
 def _joined_evidence(docs: DataFrame, model: DataFrame) -> DataFrame:

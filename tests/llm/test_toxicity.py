@@ -1,8 +1,10 @@
 """Toxicity scores: held-out accuracy, both ways to look words up, and odd rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +66,14 @@ def test_codes_are_those_of_spark(spark):
     pieces = ["", "a", "<größe", "x" * 50]
     codes = [r[0] for r in spark.createDataFrame([(x,) for x in pieces], "x string").select(F.xxhash64("x")).collect()]
     assert toxicity._key(pieces).tolist() == codes
+
+
+@pytest.mark.parametrize("work", [toxicity._counted, lambda batches: toxicity._scored(batches, np.arange(9), np.ones(9))])
+def test_a_batch_of_many_words_takes_little_memory(work):
+    texts = [" ".join(f"{i * 100 + j:x}" for j in range(100)) for i in range(1500)]     # made-up words
+    batch = pa.record_batch({"text": texts, "__label": [i % 2 for i in range(len(texts))]})
+    tracemalloc.start()
+    rows = sum(map(len, work(iter([batch]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows >= len(texts) and peak < 75e6
