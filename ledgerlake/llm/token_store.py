@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,9 @@ from ledgerlake.llm.common import read
 from ledgerlake.llm.tokens import encoder, tokenizer_path
 from ledgerlake.session import new_work_dir
 
+#: Bytes of text that are encoded together.
+BATCH_BYTES = 8_000_000
+
 ORC_OPTIONS = {
     "compression": "zstd",
     "orc.stripe.size": str(64 << 20),
@@ -77,14 +81,15 @@ def document_token_offsets(spark: SparkSession, tables_dir: str,
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int,
             keeps_spaces: bool) -> Iterator[pa.RecordBatch]:
-    encode, end = encoder(tokenizer, keeps_spaces).encode, np.array([end_id], "<u4").tobytes()
+    encode = encoder(tokenizer, keeps_spaces).encode_all
     for whole in batches:
-        for start in range(0, len(whole), 500):
-            batch = whole.slice(start, 500)
-            ids = [encode(text or "") + end for text in batch["text"].to_pylist()]
-            ends = np.cumsum([0, *map(len, ids)]) // 4
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                             pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        sizes = pc.fill_null(pc.binary_length(whole["text"]), 0).to_numpy()
+        edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES)) + 1
+        for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(whole)]):
+            batch = whole.slice(start, end - start)
+            ids, ends = encode(batch["text"])
+            lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends + np.arange(1, len(ends) + 1)], pa.int32()),
+                                             pa.array(np.insert(ids, ends, end_id)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["part"], lists],
                                              ["doc_id", "part", "ids"])
 

@@ -164,6 +164,27 @@ def test_cached_words_encode_like_whole_texts(name, spaces):
         assert cached.encode(x) == np.array(plain.encode(x, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_texts_encoded_together_keep_their_ids(name, spaces):
+    plain, cached = Tokenizer.from_file(tokenizer_path(name)), WordEncoder(tokenizer_path(name), spaces)
+    pieces = [" ", " ", "\n", "\t", "\x1c", "\xa0", "\u2003", "\u3000", "the", "Word", "été", "×", "ßen", "\u0301", "“", "中", "я", "²",
+              "ª", "7", "'s", "'", ",", "&&&", "_", "<", "|>", "<|endoftext|>"]
+    draw = random.Random(5)
+    texts = [None, "", *("".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(5000)), None]   # made up
+    ids, ends = cached.encode_all(pa.array(["before", *texts]).slice(1))
+    for text, start, end in zip(texts, [0, *ends], ends):
+        assert ids[start:end].tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
+    assert len(ends) == len(texts) and ends[-1] == len(ids)
+
+
+def test_punctuation_after_a_word_does_not_make_a_new_word():
+    cached = WordEncoder(tokenizer_path("byte_bpe_50k.json"), True)
+    cached.encode_all(pa.array(["a word, a word. été; a word"]))
+    known = len(cached._cut)
+    cached.encode_all(pa.array(["a word; été, a word. a été."]))
+    assert len(cached._cut) == known
+
+
 def test_packing_fills_sequences(docs):
     pieces = packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=256).collect()
     rooms = defaultdict(list)
